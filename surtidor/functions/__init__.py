@@ -14,7 +14,9 @@ from surtidor.functions.text import (
     clean_station_name,
     collapse_space,
     name_tokens,
+    NON_BLANK_LABEL,
     normalize_product,
+    normalize_product_text,
     normalize_region,
     permit_key,
     strip_accents,
@@ -27,7 +29,9 @@ __all__ = [
     "collapse_space",
     "haversine_km",
     "name_tokens",
+    "NON_BLANK_LABEL",
     "normalize_product",
+    "normalize_product_text",
     "normalize_region",
     "parse_decimal",
     "parse_float32",

@@ -22,9 +22,13 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
+# White space removed at both ends of a text: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_outer_space(c: Column) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def to_int32(c: Column) -> Column:

@@ -40,10 +40,18 @@ def collapse_space(c: Column) -> Column:
     return F.regexp_replace(strip_outer_space(c), r"\s+", " ")
 
 
+# Text with something besides white space and combining marks normalises to a non-empty label.
+NON_BLANK_LABEL = r"[^\s\p{M}]"
+
+
+def normalize_product_text(raw: Column) -> Column:
+    """Canonical product name of a label: tidy blanks, lower case, no accents."""
+    return strip_accents(F.lower(collapse_space(raw)))
+
+
 def normalize_product(raw: Column) -> Column:
-    """Canonical product name: tidy blanks, lower case, no accents; NULL for NULL or blank."""
-    p = strip_accents(F.lower(collapse_space(raw)))
-    return F.when(p != F.lit(""), p)
+    """Canonical product name; NULL for a NULL or blank label."""
+    return F.when(raw.rlike(NON_BLANK_LABEL), normalize_product_text(raw))
 
 
 def permit_key(cre_id: Column) -> Column:

@@ -15,12 +15,14 @@ side, so a station that holds a large share of all quotes never lands whole in o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text as _q
 
-from surtidor.functions import normalize_product, parse_decimal, utc_day
+from surtidor.functions import NON_BLANK_LABEL, normalize_product, normalize_product_text, parse_decimal, utc_day
 
 
 def normalize_product_labels(price_records: DataFrame) -> DataFrame:
@@ -38,14 +40,9 @@ def valid_quotes(price_records: DataFrame) -> DataFrame:
     quotes = price_records.where(F.col("_place_id").isNotNull()).select(
         "fetch_id", "fetched_at", F.col("_place_id").alias("place_id"), F.explode("gas_price").alias("g")
     )
-    typed = quotes.select(
-        "fetch_id",
-        "fetched_at",
-        "place_id",
-        normalize_product(F.col("g._type")).alias("product"),
-        parse_decimal(F.col("g._VALUE")).alias("price"),
-    )
-    return typed.where(F.col("product").isNotNull() & (F.col("price") > 0))
+    typed = quotes.select("fetch_id", "fetched_at", "place_id", F.col("g._type").alias("raw"), parse_decimal(F.col("g._VALUE")).alias("price"))
+    kept = typed.where((F.col("price") > 0) & F.col("raw").rlike(NON_BLANK_LABEL))
+    return kept.select("fetch_id", "fetched_at", "place_id", normalize_product_text(F.col("raw")).alias("product"), "price")
 
 
 def download_prices(quotes: DataFrame) -> DataFrame:
@@ -53,22 +50,42 @@ def download_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("place_id", "product", "fetch_id", "fetched_at").agg(F.min("price").alias("price"))
 
 
-def latest_by_download(df: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
-    """Per ``keys``, the row with the largest (fetched_at, fetch_id), keeping ``carry`` columns."""
-    best = F.max(F.struct("fetched_at", "fetch_id", *carry)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ("fetched_at", "fetch_id", *carry)])
+# Download order as one DECIMAL(38,0): fetched_at microseconds, then fetch_id shifted to be
+# non-negative. One fixed-width key lets max_by run as a hash aggregate.
+_ID_SHIFT = 2**63
+_ID_SPAN = 10**20
+
+
+def download_order_key(fetched_at: Column, fetch_id: Column) -> Column:
+    """Sortable key of (fetched_at, fetch_id)."""
+    micros = F.unix_micros(fetched_at).cast("decimal(38,0)")
+    return micros * F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)") + (fetch_id.cast("decimal(38,0)") + F.lit(Decimal(_ID_SHIFT)).cast("decimal(38,0)"))
+
+
+def _decode_key(key: Column) -> tuple[Column, Column]:
+    micros = F.floor(key / F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)"))
+    fetch_id = (key - micros * F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)") - F.lit(Decimal(_ID_SHIFT)).cast("decimal(38,0)")).cast("long")
+    return F.timestamp_micros(micros.cast("long")), fetch_id
+
+
+def latest_by_download(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per ``keys``, ``value`` of the row with the largest (fetched_at, fetch_id), with both."""
+    k = download_order_key(F.col("fetched_at"), F.col("fetch_id"))
+    agg = df.groupBy(*keys).agg(F.max(k).alias("_k"), F.max_by(F.col(value), k).alias(value))
+    fetched_at, fetch_id = _decode_key(F.col("_k"))
+    return agg.select(*keys, fetched_at.alias("fetched_at"), fetch_id.alias("fetch_id"), value)
 
 
 def current_prices(price_records: DataFrame) -> DataFrame:
     """Latest valid price of every (place_id, product) across all downloads."""
-    latest = latest_by_download(download_prices(valid_quotes(price_records)), ["place_id", "product"], ["price"])
+    latest = latest_by_download(download_prices(valid_quotes(price_records)), ["place_id", "product"], "price")
     return latest.select("place_id", "product", "price", "fetch_id", "fetched_at")
 
 
 def daily_prices(price_records: DataFrame) -> DataFrame:
     """Daily price per (place_id, product, UTC day): that day's latest download price."""
     per_download = download_prices(valid_quotes(price_records)).withColumn("day", utc_day(F.col("fetched_at")))
-    latest = latest_by_download(per_download, ["place_id", "product", "day"], ["price"])
+    latest = latest_by_download(per_download, ["place_id", "product", "day"], "price")
     return latest.select("place_id", "product", "day", "price")
 
 

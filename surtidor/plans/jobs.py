@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surtidor.operators import permits, prices, staging, stations
+from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, prices, staging, stations
+from surtidor.sources import xml_feeds
 from surtidor.sources.tables import read_table
 
 
@@ -142,3 +143,244 @@ def permit_edition_changes(spark: SparkSession, folder: str) -> DataFrame:
 def postal_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Postal codes placed in more than one state by the latest report edition."""
     return permits.postal_code_conflicts(_t(spark, folder, "permit_rows"), _t(spark, folder, "fetch_attempts"))
+
+
+# --- checks ------------------------------------------------------------------------------
+
+
+def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    places = staging.build_places(_t(spark, folder, "station_records"))
+    prices_ = staging.build_prices(_t(spark, folder, "price_records"))
+    details = staging.conform_places_details(staging.build_places_details(_t(spark, folder, "permit_rows")))
+    return places, prices_, details
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the declared NOT NULL columns of the three conformed datasets."""
+    return constraints.check_not_null(*_staged(spark, folder))
+
+
+def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Over-long value counts of the declared VARCHAR columns of the three conformed datasets."""
+    return constraints.check_max_length(*_staged(spark, folder))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Station ids repeated within one station download."""
+    return constraints.check_primary_key(staging.build_places(_t(spark, folder, "station_records")))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Price station ids without any station record."""
+    return constraints.check_foreign_key(
+        staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records"))
+    )
+
+
+# --- fetch log ---------------------------------------------------------------------------
+
+
+def latest_usable_download(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: the latest usable download and attempts since."""
+    return fetch_log.latest_usable_download(_t(spark, folder, "fetch_attempts"))
+
+
+def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Download outcomes per feed and day."""
+    return fetch_log.fetch_health(_t(spark, folder, "fetch_attempts"))
+
+
+def feed_freshness_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Time between consecutive usable downloads of each feed."""
+    return fetch_log.feed_freshness_gaps(_t(spark, folder, "fetch_attempts"))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per download of both XML feeds: records landed more than a day late."""
+    return fetch_log.late_records(_t(spark, folder, "price_records"), _t(spark, folder, "station_records"))
+
+
+# --- price analytics ---------------------------------------------------------------------
+
+
+def _current_and_enriched(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return current_prices(spark, folder), enrich_stations_with_permits(spark, folder)
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.daily_prices(_t(spark, folder, "price_records"))
+
+
+def _quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.valid_quotes(_t(spark, folder, "price_records"))
+
+
+def price_stats_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current price statistics per state and product."""
+    return analytics.price_stats_by_state(*_current_and_enriched(spark, folder))
+
+
+def daily_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily national price index per product."""
+    return analytics.daily_price_index(_daily(spark, folder))
+
+
+def price_percentiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price percentiles per product over all valid quotes."""
+    return analytics.price_percentiles_by_product(_quotes(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quantiles per product at every 5 percent."""
+    return analytics.approx_price_quantiles(_quotes(spark, folder))
+
+
+def approx_distinct_stations_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct quoting stations per day and product."""
+    return analytics.approx_distinct_stations_per_day(_quotes(spark, folder))
+
+
+def top_expensive_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most expensive stations per state and product."""
+    return analytics.top_expensive_stations(*_current_and_enriched(spark, folder))
+
+
+def station_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Active stations per 0.1-degree cell."""
+    return analytics.station_density_grid(current_stations(spark, folder))
+
+
+def rolling_7day_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day average daily price per station and product."""
+    return analytics.rolling_7day_avg_price(_daily(spark, folder))
+
+
+def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each station's daily prices per product."""
+    return analytics.price_volatility(_daily(spark, folder))
+
+
+def premium_regular_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Current premium-minus-regular spread per station."""
+    return analytics.premium_regular_spread(current_prices(spark, folder))
+
+
+def state_product_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Average current price per state, one column per main product."""
+    return analytics.state_product_pivot(*_current_and_enriched(spark, folder))
+
+
+def price_rollup_state_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Average current prices at city, state and national level."""
+    return analytics.price_rollup_state_city(*_current_and_enriched(spark, folder))
+
+
+def fuel_mix_per_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Products each station currently sells."""
+    return analytics.fuel_mix_per_station(current_prices(spark, folder))
+
+
+def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of current prices per product in bins of 0.50."""
+    return analytics.price_histogram(current_prices(spark, folder))
+
+
+def price_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free daily price series per station and product."""
+    return analytics.price_gap_fill(_daily(spark, folder))
+
+
+def product_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: correlation of daily average regular and premium prices."""
+    return analytics.product_price_correlation(_daily(spark, folder), enrich_stations_with_permits(spark, folder))
+
+
+def price_by_permit_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Current prices by the year the station's permit entered the register."""
+    return analytics.price_by_permit_age(*_current_and_enriched(spark, folder))
+
+
+# --- geography ---------------------------------------------------------------------------
+
+
+def cheapest_nearby_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest other station within 5 km per station and product."""
+    return geo.cheapest_nearby_station(current_prices(spark, folder), current_stations(spark, folder))
+
+
+def coordinate_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Active stations with missing, zero, swapped or out-of-country coordinates."""
+    return geo.coordinate_validation(current_stations(spark, folder))
+
+
+def impute_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates for active stations without them, from same-postal-code stations."""
+    return geo.impute_missing_coordinates(current_stations(spark, folder), enrich_stations_with_permits(spark, folder))
+
+
+def fuzzy_station_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearby active stations with near-identical names."""
+    return geo.fuzzy_station_duplicates(current_stations(spark, folder))
+
+
+def station_market_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Active stations clustered into local markets by k-means."""
+    return geo.station_market_clusters(current_stations(spark, folder))
+
+
+# --- across feeds ------------------------------------------------------------------------
+
+
+def stations_without_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed stations that never had a valid price."""
+    return crossfeed.stations_without_prices(current_stations(spark, folder), _quotes(spark, folder))
+
+
+def price_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price download: listed, quoted, covered and unknown stations."""
+    return crossfeed.price_feed_coverage(_t(spark, folder, "price_records"), _t(spark, folder, "station_records"), _quotes(spark, folder))
+
+
+def prices_with_station_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid quotes with the station's permit and name as of the download."""
+    return crossfeed.prices_with_station_asof(_quotes(spark, folder), station_history_scd2(spark, folder))
+
+
+def price_outliers_robust_z(spark: SparkSession, folder: str) -> DataFrame:
+    """Station daily prices far from the day's national distribution."""
+    return crossfeed.price_outliers_robust_z(_daily(spark, folder))
+
+
+def station_price_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible stratified sample of priced stations for audits."""
+    return crossfeed.station_price_sample(*_current_and_enriched(spark, folder))
+
+
+def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged price rows that break a declared constraint, with the first reason."""
+    return constraints.quarantine_bad_quotes(
+        staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records"))
+    )
+
+
+# --- XML feed files ----------------------------------------------------------------------
+
+
+def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed price XML files parsed into one row per quoted price."""
+    return xml_feeds.parse_price_files(_t(spark, folder, "feed_files"))
+
+
+def parse_station_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed station XML files parsed into one row per station record."""
+    return xml_feeds.parse_station_files(_t(spark, folder, "feed_files"))
+
+
+def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files classified before parsing."""
+    return xml_feeds.validate_feed_files(_t(spark, folder, "feed_files"))
+
+
+def infer_xml_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Record schema of each XML feed inferred from the landed files."""
+    return xml_feeds.infer_xml_schema(spark, _t(spark, folder, "feed_files"))
