@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, prices, staging, stations
-from surtidor.sources import xml_feeds
+from surtidor.plans import refresh
+from surtidor.sinks import specs, storage, warehouse
+from surtidor.sources import landing, xml_feeds
 from surtidor.sources.tables import read_table
 
 
@@ -384,3 +386,56 @@ def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 def infer_xml_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Record schema of each XML feed inferred from the landed files."""
     return xml_feeds.infer_xml_schema(spark, _t(spark, folder, "feed_files"))
+
+
+# --- publication, loads and landing --------------------------------------------------------
+
+
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    return storage.job_path(spark, job, storage.source_tag(folder))
+
+
+def replace_prices_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the latest usable price download as the prices table; returns what readers see."""
+    refresh.replace_prices_table(
+        spark, _t(spark, folder, "fetch_attempts"), _t(spark, folder, "price_records"), _out(spark, folder, "tables")
+    )
+    return warehouse.published(spark, specs.PRICES)
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh places, prices and places_details; one outcome row per table."""
+    outcomes = refresh.refresh_all(
+        spark,
+        _t(spark, folder, "fetch_attempts"),
+        _t(spark, folder, "price_records"),
+        _t(spark, folder, "station_records"),
+        _t(spark, folder, "permit_rows"),
+        _out(spark, folder, "refresh"),
+    )
+    return refresh.outcomes_frame(spark, outcomes)
+
+
+def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append new price downloads to the price history exactly once; returns the history."""
+    return refresh.load_price_history(spark, _t(spark, folder, "price_records"), _out(spark, folder, "price_history"))
+
+
+def export_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quote history partitioned by download date; returns the folder read back."""
+    target = _out(spark, folder, "price_export")
+    refresh.export_price_history(refresh.quotes_with_fetch_date(_t(spark, folder, "price_records")), target)
+    back = spark.read.parquet(target)
+    return back.select("fetch_date", "fetch_id", "place_id", "fuel_type", "type_product", "price")
+
+
+def land_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every landed file body of a successful download to shared storage."""
+    target = _out(spark, folder, "landing")
+    return landing.land_files(_t(spark, folder, "feed_files"), _t(spark, folder, "fetch_attempts"), target)
+
+
+def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Download every feed URL of the attempts log on the executors (status, body, error)."""
+    manifest = landing.feed_manifest(_t(spark, folder, "fetch_attempts"))
+    return landing.fetch_urls(manifest, timeout=5.0, retries=1, backoff=0.5)
