@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, prices, staging, stations
+from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_models, prices, staging, stations
 from surtidor.plans import refresh
 from surtidor.sinks import specs, storage, warehouse
 from surtidor.sources import landing, xml_feeds
@@ -439,3 +439,18 @@ def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Download every feed URL of the attempts log on the executors (status, body, error)."""
     manifest = landing.feed_manifest(_t(spark, folder, "fetch_attempts"))
     return landing.fetch_urls(manifest, timeout=5.0, retries=1, backoff=0.5)
+
+
+# --- models ------------------------------------------------------------------------------
+
+
+def price_error_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every quoted price with the probability that it is an error."""
+    return price_models.price_error_classifier(
+        spark, _t(spark, folder, "price_reviews"), _t(spark, folder, "price_records"), _out(spark, folder, "price_error_model")
+    )
+
+
+def forecast_station_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day price forecast per station and product."""
+    return price_models.forecast_station_prices(_daily(spark, folder), current_stations(spark, folder))
