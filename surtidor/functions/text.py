@@ -44,9 +44,16 @@ def collapse_space(c: Column) -> Column:
 NON_BLANK_LABEL = r"[^\s\p{M}]"
 
 
+# Labels made only of these characters are already canonical.
+CANONICAL_LABEL = r"^[a-z0-9]+$"
+
+
 def normalize_product_text(raw: Column) -> Column:
-    """Canonical product name of a label: tidy blanks, lower case, no accents."""
-    return strip_accents(F.lower(collapse_space(raw)))
+    """Canonical product name of a label: tidy blanks, lower case, no accents.
+
+    Labels that are already canonical (the vast majority) skip the accent and blank rules.
+    """
+    return F.when(raw.rlike(CANONICAL_LABEL), raw).otherwise(strip_accents(F.lower(collapse_space(raw))))
 
 
 def normalize_product(raw: Column) -> Column:
