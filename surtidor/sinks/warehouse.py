@@ -79,3 +79,21 @@ def publish_table(
 def published(spark: SparkSession, spec: TableSpec, schema: str = WAREHOUSE_SCHEMA) -> DataFrame:
     """The rows readers currently see for a published table."""
     return spark.table(f"`{schema}`.`{spec.name}`")
+
+
+def write_snapshot(df: DataFrame, uri: str, options: dict[str, str] | None = None) -> None:
+    """Overwrite an unpartitioned Parquet snapshot at any Hadoop URI (s3a://, hdfs://, file:)."""
+    writer = df.write.mode("overwrite")
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.parquet(uri)
+
+
+def replace_jdbc_table(df: DataFrame, spec: TableSpec, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Full refresh of a warehouse table over JDBC: truncate and insert the conformed rows.
+
+    The target keeps its declared DDL (truncate instead of drop). Truncate-and-insert is not
+    atomic for readers; the catalog publication (:func:`publish_table`) is.
+    """
+    props = dict(properties or {})
+    conform(df, spec).write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
