@@ -11,13 +11,12 @@ building blocks are:
 "Latest" always means the largest ``(fetched_at, fetch_id)``. Picking it is a ``max`` over a
 struct whose first fields are the ordering key, which Spark aggregates partially on the map
 side, so a station that holds a large share of all quotes never lands whole in one task.
+Current and daily prices take the latest download and its smallest quote in one pass.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text as _q
@@ -50,42 +49,29 @@ def download_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("place_id", "product", "fetch_id", "fetched_at").agg(F.min("price").alias("price"))
 
 
-# Download order as one DECIMAL(38,0): fetched_at microseconds, then fetch_id shifted to be
-# non-negative. One fixed-width key lets max_by run as a hash aggregate.
-_ID_SHIFT = 2**63
-_ID_SPAN = 10**20
-
-
-def download_order_key(fetched_at: Column, fetch_id: Column) -> Column:
-    """Sortable key of (fetched_at, fetch_id)."""
-    micros = F.unix_micros(fetched_at).cast("decimal(38,0)")
-    return micros * F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)") + (fetch_id.cast("decimal(38,0)") + F.lit(Decimal(_ID_SHIFT)).cast("decimal(38,0)"))
-
+def latest_download_price(quotes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the latest download (fetched_at, then fetch_id) and its smallest quote.
 
-def _decode_key(key: Column) -> tuple[Column, Column]:
-    micros = F.floor(key / F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)"))
-    fetch_id = (key - micros * F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)") - F.lit(Decimal(_ID_SHIFT)).cast("decimal(38,0)")).cast("long")
-    return F.timestamp_micros(micros.cast("long")), fetch_id
-
-
-def latest_by_download(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per ``keys``, ``value`` of the row with the largest (fetched_at, fetch_id), with both."""
-    k = download_order_key(F.col("fetched_at"), F.col("fetch_id"))
-    agg = df.groupBy(*keys).agg(F.max(k).alias("_k"), F.max_by(F.col(value), k).alias(value))
-    fetched_at, fetch_id = _decode_key(F.col("_k"))
-    return agg.select(*keys, fetched_at.alias("fetched_at"), fetch_id.alias("fetch_id"), value)
+    One aggregation: the maximum of (fetched_at, fetch_id, -price) picks the latest download
+    and, within it, the smallest price. It combines partially on the map side, so a key
+    with many quotes reaches the shuffle as one row per map task.
+    """
+    best = F.max(F.struct("fetched_at", "fetch_id", (-F.col("price")).alias("neg_price"))).alias("_b")
+    return quotes.groupBy(*keys).agg(best).select(
+        *keys, F.col("_b.fetched_at").alias("fetched_at"), F.col("_b.fetch_id").alias("fetch_id"), (-F.col("_b.neg_price")).alias("price")
+    )
 
 
 def current_prices(price_records: DataFrame) -> DataFrame:
     """Latest valid price of every (place_id, product) across all downloads."""
-    latest = latest_by_download(download_prices(valid_quotes(price_records)), ["place_id", "product"], "price")
+    latest = latest_download_price(valid_quotes(price_records), ["place_id", "product"])
     return latest.select("place_id", "product", "price", "fetch_id", "fetched_at")
 
 
 def daily_prices(price_records: DataFrame) -> DataFrame:
     """Daily price per (place_id, product, UTC day): that day's latest download price."""
-    per_download = download_prices(valid_quotes(price_records)).withColumn("day", utc_day(F.col("fetched_at")))
-    latest = latest_by_download(per_download, ["place_id", "product", "day"], "price")
+    quotes = valid_quotes(price_records).withColumn("day", utc_day(F.col("fetched_at")))
+    latest = latest_download_price(quotes, ["place_id", "product", "day"])
     return latest.select("place_id", "product", "day", "price")
 
 

@@ -27,7 +27,7 @@ def test_download_filter_and_columns_reach_the_scan(spark, small_folder):
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_current_prices_aggregates_with_hash_aggregates(spark, small_folder):
+def test_current_prices_is_one_partial_aggregation(spark, small_folder):
     plan = jobs.current_prices(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in plan
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
+    assert "partial_max" in plan
