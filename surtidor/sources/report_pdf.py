@@ -1,0 +1,112 @@
+"""Permit report PDFs: list their pages and extract each page's table on the executors.
+
+The report is one large PDF per edition. Instead of reading it page by page on one machine,
+the pages are listed per file, grouped into ranges, and the ranges are spread over tasks;
+each task opens its file from shared storage once and extracts the table of every page in
+its range. Only paths and page numbers are shuffled, never document bytes or table rows.
+
+Page counting and table extraction are pluggable callables; the defaults use ``pdfplumber``
+when it is installed (one table per page, like ``extract_table``). A page without a table
+gives no rows, and rows split across pages are not joined here (see
+``surtidor.operators.staging.stitch_split_report_rows``).
+"""
+
+from __future__ import annotations
+
+import io
+import sys
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle as pyspark_cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Executors need not have this package installed: its task functions travel by value.
+pyspark_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAGES_SCHEMA = "path string, page_no int, n_pages int"
+ROWS_SCHEMA = "path string, page_no int, row_no int, cells array<string>"
+
+PageCounter = Callable[[bytes], int]
+TableExtractor = Callable[[bytes, list[int]], Iterable[tuple[int, list[list[str | None]] | None]]]
+
+
+def pdfplumber_page_count(data: bytes) -> int:
+    import pdfplumber
+
+    with pdfplumber.open(io.BytesIO(data)) as pdf:
+        return len(pdf.pages)
+
+
+def pdfplumber_tables(data: bytes, pages: list[int]) -> Iterator[tuple[int, list[list[str | None]] | None]]:
+    import pdfplumber
+
+    with pdfplumber.open(io.BytesIO(data)) as pdf:
+        for p in pages:
+            yield p, pdf.pages[p].extract_table()
+
+
+def _read_bytes(path: str) -> bytes:
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    with filesystem.open_input_stream(inner) as stream:
+        return stream.read()
+
+
+def _page_lister(counter: PageCounter):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = {"path": [], "page_no": [], "n_pages": []}
+            for path in batch.column("path").to_pylist():
+                n = int(counter(_read_bytes(path)))
+                for p in range(max(n, 0)):
+                    out["path"].append(path)
+                    out["page_no"].append(p)
+                    out["n_pages"].append(n)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("path", pa.string()), ("page_no", pa.int32()), ("n_pages", pa.int32())]))
+
+    return run
+
+
+def pdf_pages(files: DataFrame, counter: PageCounter = pdfplumber_page_count) -> DataFrame:
+    """One row per page of each report file: (path, page_no from 0, n_pages).
+
+    ``files`` has a ``path`` column (e.g. from ``spark.read.format("binaryFile")``); each
+    task opens its files from storage. A file with no pages gives no rows.
+    """
+    return files.select("path").distinct().mapInArrow(_page_lister(counter), PAGES_SCHEMA)
+
+
+def _range_extractor(extractor: TableExtractor):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = {"path": [], "page_no": [], "row_no": [], "cells": []}
+            for path, pages in zip(batch.column("path").to_pylist(), batch.column("pages").to_pylist()):
+                data = _read_bytes(path)
+                for page_no, table in extractor(data, sorted(pages)):
+                    for row_no, cells in enumerate(table or []):
+                        out["path"].append(path)
+                        out["page_no"].append(page_no)
+                        out["row_no"].append(row_no)
+                        out["cells"].append(list(cells))
+            yield pa.RecordBatch.from_pydict(
+                out,
+                schema=pa.schema([("path", pa.string()), ("page_no", pa.int32()), ("row_no", pa.int32()), ("cells", pa.list_(pa.string()))]),
+            )
+
+    return run
+
+
+def pdf_tables(pages: DataFrame, extractor: TableExtractor = pdfplumber_tables, pages_per_task: int = 16, tasks: int | None = None) -> DataFrame:
+    """Table rows of every page: (path, page_no, row_no, cells), in parallel over page ranges.
+
+    Pages are grouped into ranges of ``pages_per_task`` per file and the ranges are hash
+    partitioned over ``tasks`` tasks (default: the session's shuffle partitions).
+    """
+    ranges = pages.groupBy("path", F.floor(F.col("page_no") / pages_per_task).alias("range_no")).agg(
+        F.array_sort(F.collect_list("page_no")).alias("pages")
+    )
+    spread = ranges.repartition(tasks, "path", "range_no") if tasks else ranges.repartition("path", "range_no")
+    return spread.select("path", "pages").mapInArrow(_range_extractor(extractor), ROWS_SCHEMA)

@@ -1,0 +1,51 @@
+"""Page listing and table extraction over page ranges, with a stand-in document format.
+
+No PDF library is installed here, so the test stores made-up report documents as JSON
+(a list of pages, each a table or null) and passes matching page counter and extractor;
+what is tested is the distribution: every page exactly once, one open per range, rows
+numbered within their page, pages without a table giving no rows.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+from surtidor.sources import report_pdf
+
+
+def _count(data: bytes) -> int:
+    return len(json.loads(data))
+
+
+def _tables(data: bytes, pages):
+    doc = json.loads(data)
+    for p in pages:
+        yield p, doc[p]
+
+
+def test_pages_and_tables(spark, scratch):
+    docs = {
+        "a.json": [[["h", "Colonia"], ["T1", "Centro"]], None, [["T2", "Sur"], ["T3", None]]] + [[["T%d" % i, "X"]] for i in range(4, 40)],
+        "b.json": [],
+        "c.json": [None],
+    }
+    paths = []
+    for name, doc in docs.items():
+        path = os.path.join(scratch, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump(doc, fh)
+        paths.append(path)
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    pages = report_pdf.pdf_pages(files, counter=_count)
+    assert sorted((os.path.basename(r[0]), r[1]) for r in pages.collect()) == sorted(
+        [("a.json", i) for i in range(39)] + [("c.json", 0)]
+    )
+    rows = report_pdf.pdf_tables(pages, extractor=_tables, pages_per_task=5, tasks=4).collect()
+    got = sorted((os.path.basename(r["path"]), r["page_no"], r["row_no"], tuple(r["cells"])) for r in rows)
+    expected = []
+    for name, doc in docs.items():
+        for p, table in enumerate(doc):
+            for i, cells in enumerate(table or []):
+                expected.append((name, p, i, tuple(cells)))
+    assert got == sorted(expected)
