@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text as _q
+from surtidor.sinks import storage
 
 MAD_SCALE = 1.4826
 
@@ -72,6 +73,7 @@ def prices_with_station_asof(quotes: DataFrame, history: DataFrame) -> DataFrame
 
 def price_outliers_robust_z(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Daily prices far from the day's national distribution of the product (robust z)."""
+    daily = storage.materialize(daily)
     med = daily.groupBy("day", "product").agg(F.median("price").alias("median"))
     dev = daily.join(med, ["day", "product"])
     mad = dev.groupBy("day", "product").agg(F.median(F.abs(F.col("price") - F.col("median"))).alias("mad"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "surtidor"
 
@@ -33,3 +33,13 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 def source_tag(folder: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same derived input in several branches: Spark plans each
+    branch separately (with different pushed-down filters), so without this the input
+    would be recomputed from the raw feed once per branch. It also cuts the lineage.
+    """
+    return df.checkpoint(eager=True)
