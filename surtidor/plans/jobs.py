@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_models, prices, staging, stations
 from surtidor.plans import refresh
-from surtidor.sinks import specs, storage, warehouse
+from surtidor.sinks import specs, storage, versions, warehouse
 from surtidor.sources import landing, xml_feeds
 from surtidor.sources.tables import read_table
 
@@ -21,17 +21,28 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    return storage.job_path(spark, job, storage.source_tag(folder))
+
+
 # --- staging -----------------------------------------------------------------------------
 
 
+def _staged_dataset(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Overwrite a staged dataset as Parquet below the shared folder and read it back."""
+    path = storage.job_path(spark, "staged", storage.source_tag(folder), name)
+    warehouse.write_snapshot(df, path)
+    return spark.read.parquet(path)
+
+
 def build_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged prices: one classified, typed row per quoted price of every download."""
-    return staging.build_prices(_t(spark, folder, "price_records"))
+    """Staged prices: one classified, typed row per quoted price of every download (written as Parquet)."""
+    return _staged_dataset(spark, folder, "prices", staging.build_prices(_t(spark, folder, "price_records")))
 
 
 def build_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged places: one typed row per station record of every download."""
-    return staging.build_places(_t(spark, folder, "station_records"))
+    """Staged places: one typed row per station record of every download (written as Parquet)."""
+    return _staged_dataset(spark, folder, "places", staging.build_places(_t(spark, folder, "station_records")))
 
 
 def name_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +51,19 @@ def name_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_places_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged report rows without header rows, postal code as an integer."""
-    return staging.build_places_details(_t(spark, folder, "permit_rows"))
+    """Staged report rows without header rows, postal code as an integer (written as Parquet)."""
+    return _staged_dataset(spark, folder, "places_details", staging.build_places_details(_t(spark, folder, "permit_rows")))
 
 
 def conform_places_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged report rows in the declared table types."""
-    return staging.conform_places_details(staging.build_places_details(_t(spark, folder, "permit_rows")))
+    """Staged report rows in the declared table types.
+
+    Also writes, per edition and date column, how many non-empty date texts became NULL.
+    """
+    details = staging.build_places_details(_t(spark, folder, "permit_rows"))
+    report = storage.job_path(spark, "date_parse_report", storage.source_tag(folder))
+    staging.date_parse_counts(details).write.mode("overwrite").parquet(report)
+    return staging.conform_places_details(details)
 
 
 def date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,14 +102,38 @@ def dedupe_price_records(spark: SparkSession, folder: str) -> DataFrame:
 # --- stations ----------------------------------------------------------------------------
 
 
-def current_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per station id."""
+def _stations_now(spark: SparkSession, folder: str) -> DataFrame:
+    """The current station table computed from all station records, without persisting it."""
     return stations.current_stations(_t(spark, folder, "station_records"))
 
 
+def current_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the station downloads into the persistent station state; returns the current table.
+
+    The state is a new committed version of the merged fold; merging a download again
+    changes nothing.
+    """
+    records = _t(spark, folder, "station_records")
+    root = _out(spark, folder, "station_state")
+    old = versions.read_latest(spark, root)
+    update = stations.station_state(records)
+    merged = update if old is None else stations.merge_station_state(old, update)
+    state = versions.write_version(spark, merged, root)
+    return stations.current_stations_from_state(state, stations.latest_download(records))
+
+
 def station_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Versioned history of each station's permit, name and coordinates."""
-    return stations.station_history(stations.station_listings(_t(spark, folder, "station_records")))
+    """Versioned history of each station's permit, name and coordinates.
+
+    New downloads are merged into the stored listings (one chosen record per station and
+    download); versions and their validity are derived from the listings, so a new
+    download closes the versions it supersedes.
+    """
+    records = _t(spark, folder, "station_records")
+    root = _out(spark, folder, "station_listings")
+    old = versions.read_latest(spark, root)
+    listings = stations.station_listings(records) if old is None else stations.merge_station_listings(old, records)
+    return stations.station_history(versions.write_version(spark, listings, root))
 
 
 def snapshot_diff_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +148,12 @@ def station_churn_by_download(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_station_names(spark: SparkSession, folder: str) -> DataFrame:
     """Clean display name of each current station."""
-    return stations.normalize_station_names(current_stations(spark, folder))
+    return stations.normalize_station_names(_stations_now(spark, folder))
 
 
 def duplicate_permits(spark: SparkSession, folder: str) -> DataFrame:
     """Permits claimed by more than one current station."""
-    return stations.duplicate_permits(current_stations(spark, folder))
+    return stations.duplicate_permits(_stations_now(spark, folder))
 
 
 def station_components_by_permit(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,14 +167,14 @@ def station_components_by_permit(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_stations_with_permits(spark: SparkSession, folder: str) -> DataFrame:
     """Current stations with state, city, postal code and entry date from the report."""
     return permits.enrich_stations_with_permits(
-        current_stations(spark, folder), _t(spark, folder, "permit_rows"), _t(spark, folder, "fetch_attempts")
+        _stations_now(spark, folder), _t(spark, folder, "permit_rows"), _t(spark, folder, "fetch_attempts")
     )
 
 
 def permit_station_match(spark: SparkSession, folder: str) -> DataFrame:
     """Current stations reconciled with the permits of the latest report edition."""
     return permits.permit_station_match(
-        current_stations(spark, folder), _t(spark, folder, "permit_rows"), _t(spark, folder, "fetch_attempts")
+        _stations_now(spark, folder), _t(spark, folder, "permit_rows"), _t(spark, folder, "fetch_attempts")
     )
 
 
@@ -249,7 +290,7 @@ def top_expensive_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Active stations per 0.1-degree cell."""
-    return analytics.station_density_grid(current_stations(spark, folder))
+    return analytics.station_density_grid(_stations_now(spark, folder))
 
 
 def rolling_7day_avg_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,27 +348,27 @@ def price_by_permit_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def cheapest_nearby_station(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest other station within 5 km per station and product."""
-    return geo.cheapest_nearby_station(current_prices(spark, folder), current_stations(spark, folder))
+    return geo.cheapest_nearby_station(current_prices(spark, folder), _stations_now(spark, folder))
 
 
 def coordinate_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Active stations with missing, zero, swapped or out-of-country coordinates."""
-    return geo.coordinate_validation(current_stations(spark, folder))
+    return geo.coordinate_validation(_stations_now(spark, folder))
 
 
 def impute_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates for active stations without them, from same-postal-code stations."""
-    return geo.impute_missing_coordinates(current_stations(spark, folder), enrich_stations_with_permits(spark, folder))
+    return geo.impute_missing_coordinates(_stations_now(spark, folder), enrich_stations_with_permits(spark, folder))
 
 
 def fuzzy_station_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Nearby active stations with near-identical names."""
-    return geo.fuzzy_station_duplicates(current_stations(spark, folder))
+    return geo.fuzzy_station_duplicates(_stations_now(spark, folder))
 
 
 def station_market_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Active stations clustered into local markets by k-means."""
-    return geo.station_market_clusters(current_stations(spark, folder))
+    return geo.station_market_clusters(_stations_now(spark, folder))
 
 
 # --- across feeds ------------------------------------------------------------------------
@@ -335,7 +376,7 @@ def station_market_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def stations_without_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Listed stations that never had a valid price."""
-    return crossfeed.stations_without_prices(current_stations(spark, folder), _quotes(spark, folder))
+    return crossfeed.stations_without_prices(_stations_now(spark, folder), _quotes(spark, folder))
 
 
 def price_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +386,8 @@ def price_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def prices_with_station_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Valid quotes with the station's permit and name as of the download."""
-    return crossfeed.prices_with_station_asof(_quotes(spark, folder), station_history_scd2(spark, folder))
+    history = stations.station_history(stations.station_listings(_t(spark, folder, "station_records")))
+    return crossfeed.prices_with_station_asof(_quotes(spark, folder), history)
 
 
 def price_outliers_robust_z(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,23 +401,34 @@ def station_price_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged price rows that break a declared constraint, with the first reason."""
-    return constraints.quarantine_bad_quotes(
-        staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records"))
+    """Staged price rows that break a declared constraint, with the first reason.
+
+    Every staged row is written once, to the valid table or the quarantine table.
+    """
+    target = _out(spark, folder, "price_quarantine")
+    constraints.split_price_rows(
+        staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records")), target
     )
+    return constraints.read_quarantined(spark, target)
 
 
 # --- XML feed files ----------------------------------------------------------------------
 
 
 def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed price XML files parsed into one row per quoted price."""
-    return xml_feeds.parse_price_files(_t(spark, folder, "feed_files"))
+    """Landed price XML files parsed into one row per quoted price; malformed counts written aside."""
+    records = storage.materialize(xml_feeds.price_file_records(_t(spark, folder, "feed_files")))
+    side = _out(spark, folder, "malformed_price_records")
+    xml_feeds.malformed_counts(records, xml_feeds.FILE_KEYS).write.mode("overwrite").parquet(side)
+    return xml_feeds.price_quotes_of(records, xml_feeds.FILE_KEYS)
 
 
 def parse_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed station XML files parsed into one row per station record."""
-    return xml_feeds.parse_station_files(_t(spark, folder, "feed_files"))
+    """Landed station XML files parsed into one row per station record; malformed counts written aside."""
+    records = storage.materialize(xml_feeds.station_file_records(_t(spark, folder, "feed_files")))
+    side = _out(spark, folder, "malformed_station_records")
+    xml_feeds.malformed_counts(records, xml_feeds.FILE_KEYS).write.mode("overwrite").parquet(side)
+    return xml_feeds.station_rows_of(records, xml_feeds.FILE_KEYS)
 
 
 def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,10 +444,6 @@ def infer_xml_schema(spark: SparkSession, folder: str) -> DataFrame:
 # --- publication, loads and landing --------------------------------------------------------
 
 
-def _out(spark: SparkSession, folder: str, job: str) -> str:
-    return storage.job_path(spark, job, storage.source_tag(folder))
-
-
 def replace_prices_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the latest usable price download as the prices table; returns what readers see."""
     refresh.replace_prices_table(
@@ -453,4 +502,4 @@ def price_error_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_station_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day price forecast per station and product."""
-    return price_models.forecast_station_prices(_daily(spark, folder), current_stations(spark, folder))
+    return price_models.forecast_station_prices(_daily(spark, folder), _stations_now(spark, folder))

@@ -130,3 +130,21 @@ def test_fetch_keeps_only_200_bodies_and_retries(spark):
     assert got["b"]["content"] is None and got["c"]["content"] is None
     assert got["d"]["attempts"] == 3 and got["e"]["attempts"] == 3
     assert got["c"]["attempts"] == 1
+
+
+def test_station_state_merges_downloads_into_persistent_versions(spark, tiny_folder, scratch):
+    from surtidor.operators import stations
+    from surtidor.sinks import versions
+
+    records = spark.read.parquet(f"{tiny_folder}/station_records.parquet")
+    ids = sorted(r[0] for r in records.select("fetch_id").distinct().collect())
+    first, second = records.where(F.col("fetch_id").isin(ids[1::2])), records.where(F.col("fetch_id").isin(ids[0::2]))
+    root = os.path.join(scratch, "state")
+    for part in (first, second, first):
+        old = versions.read_latest(spark, root)
+        update = stations.station_state(part)
+        versions.write_version(spark, update if old is None else stations.merge_station_state(old, update), root)
+    assert versions.committed_versions(spark, root) == [1, 2, 3]
+    state = versions.read_latest(spark, root)
+    got = stations.current_stations_from_state(state, stations.latest_download(records))
+    assert _multiset(got) == _multiset(stations.current_stations(records))
