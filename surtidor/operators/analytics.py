@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text as _q
-from surtidor.functions import utc_day
+from surtidor.functions import NON_BLANK_LABEL, parse_decimal, utc_day
 
 QUANTILE_STEPS = [round(0.05 * i, 2) for i in range(1, 20)]
 MAIN_PRODUCTS = ("regular", "premium", "diesel")
@@ -201,6 +201,38 @@ def price_by_permit_age(current: DataFrame, enriched: DataFrame) -> DataFrame:
     )
 
 
+def invalid_quote_share_by_download(price_records: DataFrame) -> DataFrame:
+    """Per price download: quotes, those that are not valid quotes, and their share.
+
+    A quote is invalid when its record has no station id, its product label is missing or
+    blank, or its price text is not a positive number. One partial aggregation per download.
+    """
+    quotes = price_records.select("fetch_id", "_place_id", F.explode("gas_price").alias("g"))
+    valid = F.coalesce(
+        F.col("_place_id").isNotNull() & F.col("g._type").rlike(NON_BLANK_LABEL) & (parse_decimal(F.col("g._VALUE")) > 0),
+        F.lit(False),
+    )
+    agg = quotes.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("quotes"), F.count_if(~valid).alias("invalid_quotes"))
+    return agg.select("fetch_id", "quotes", "invalid_quotes", (F.col("invalid_quotes") / F.col("quotes")).alias("invalid_share"))
+
+
+def price_dispersion_by_city(current: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per (state, city, product) with two or more stations: spread of current prices.
+
+    Coefficient of variation (sample standard deviation over mean) and the range, to spot
+    local markets where stations charge very differently.
+    """
+    rows = with_state(current, enriched, ("state", "city")).where(F.col("state").isNotNull() & F.col("city").isNotNull())
+    agg = rows.groupBy("state", "city", "product").agg(
+        F.count(F.lit(1)).alias("n_stations"),
+        F.avg("price").alias("avg_price"),
+        F.stddev_samp("price").alias("_sd"),
+        (F.max("price") - F.min("price")).alias("price_range"),
+    )
+    kept = agg.where(F.col("n_stations") >= 2)
+    return kept.select("state", "city", "product", "n_stations", "avg_price", (F.col("_sd") / F.col("avg_price")).alias("cv"), "price_range")
+
+
 # --- reference SQL (DuckDB) for tests ------------------------------------------------------
 
 _CUR_STATE = f"SELECT c.*, e.state, e.city, e.date_entry FROM ({_q.CURRENT_PRICES}) c LEFT JOIN ({_q.ENRICHED_STATIONS}) e USING (place_id)"
@@ -308,3 +340,19 @@ PRICE_BY_PERMIT_AGE_SQL = f"""
 SELECT CAST(year(date_entry) AS INTEGER) AS entry_year, product, count(*) AS n_stations, avg(price) AS avg_price
 FROM ({_CUR_STATE}) GROUP BY ALL
 """
+
+INVALID_QUOTE_SHARE_BY_DOWNLOAD_SQL = f"""
+SELECT fetch_id, count(*) AS quotes, count(*) FILTER (WHERE NOT valid) AS invalid_quotes,
+       count(*) FILTER (WHERE NOT valid) / count(*) AS invalid_share
+FROM (
+  SELECT fetch_id, (_place_id IS NOT NULL AND {_q.product('g._type')} IS NOT NULL AND coalesce({_q.decimal('g._VALUE')} > 0, false)) AS valid
+  FROM (SELECT fetch_id, _place_id, unnest(gas_price) AS g FROM price_records)
+) GROUP BY fetch_id
+"""
+
+PRICE_DISPERSION_BY_CITY_SQL = f"""
+SELECT state, city, product, count(*) AS n_stations, avg(price) AS avg_price,
+       stddev_samp(price) / avg(price) AS cv, max(price) - min(price) AS price_range
+FROM ({_CUR_STATE}) WHERE state IS NOT NULL AND city IS NOT NULL
+GROUP BY state, city, product HAVING count(*) >= 2
+"""

@@ -338,6 +338,16 @@ def product_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_price_correlation(_daily(spark, folder), enrich_stations_with_permits(spark, folder))
 
 
+def invalid_quote_share_by_download(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price download: share of quotes that are not valid quotes."""
+    return analytics.invalid_quote_share_by_download(_t(spark, folder, "price_records"))
+
+
+def price_dispersion_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of current prices among the stations of each city and product."""
+    return analytics.price_dispersion_by_city(*_current_and_enriched(spark, folder))
+
+
 def price_by_permit_age(spark: SparkSession, folder: str) -> DataFrame:
     """Current prices by the year the station's permit entered the register."""
     return analytics.price_by_permit_age(*_current_and_enriched(spark, folder))
