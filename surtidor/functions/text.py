@@ -72,8 +72,11 @@ def normalize_region(c: Column) -> Column:
 
 
 def clean_station_name(name: Column) -> Column:
-    """Display name: '&amp;' decoded, blanks tidied, upper case, accents and 'Ñ' kept."""
-    n = F.upper(collapse_space(F.replace(name, F.lit("&amp;"), F.lit("&"))))
+    """Display name: '&amp;' decoded, blanks tidied, upper case, accents and 'Ñ' kept.
+
+    The entity text is matched in any case, so the case of the input never changes the result.
+    """
+    n = F.upper(collapse_space(F.regexp_replace(name, r"(?i)&amp;", "&")))
     return F.when(n != F.lit(""), n)
 
 

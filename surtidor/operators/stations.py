@@ -298,7 +298,7 @@ FROM d LEFT JOIN listed USING (fetch_id) LEFT JOIN x USING (fetch_id)
 """
 
 NORMALIZE_STATION_NAMES_SQL = f"""
-SELECT place_id, name, nullif(upper({_q.collapse("replace(name, '&amp;', '&')")}), '') AS name_clean
+SELECT place_id, name, nullif(upper({_q.collapse("regexp_replace(name, '&amp;', '&', 'gi')")}), '') AS name_clean
 FROM ({_q.CURRENT_STATIONS})
 """
 
