@@ -4,8 +4,9 @@ The error classifier sees only what a quote carries: its product label, its pric
 its station and its download. From the price feed it derives the typical price of the
 product overall, at the station and in the download (approximate medians, which are
 bounded-size sketches even for a station holding a large share of all quotes), and compares
-the quote with them. A gradient-boosted tree model (Spark ML) learns from the verdicts;
-5-fold cross-validation over the verdicts reports the area under the ROC curve.
+the quote with them. A regularised logistic regression on standardised features (Spark ML)
+learns from the verdicts; 5-fold cross-validation over the verdicts reports the area under
+the ROC curve.
 """
 
 from __future__ import annotations
@@ -80,12 +81,13 @@ def quote_features(quotes: DataFrame, context: tuple[DataFrame, DataFrame, DataF
 
 def _pipeline(seed: int):
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=40, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
+    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=100)
+    return Pipeline(stages=[assembler, scaler, model])
 
 
 def _p_error(scored: DataFrame) -> Column:
