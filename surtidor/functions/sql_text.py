@@ -64,6 +64,12 @@ def utc_day(x: str) -> str:
     return f"CAST(({x} AT TIME ZONE 'UTC') AS DATE)"
 
 
+def naive_utc(sql: str, columns: list[str]) -> str:
+    """The query with its timestamp columns as plain UTC timestamps, like Spark returns them."""
+    replaced = ", ".join(f"({c} AT TIME ZONE 'UTC') AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql})"
+
+
 def cell(i: int) -> str:
     """1-based cell of a report row, NULL when missing."""
     return f"(CASE WHEN len(cells) >= {i} THEN cells[{i}] END)"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text as _q
-from surtidor.operators.stations import STATION_HISTORY_SCD2_SQL as _STATION_HISTORY_SQL
+from surtidor.operators.stations import _STATION_HISTORY_SCD2_SQL_TZ as _STATION_HISTORY_SQL
 from surtidor.sinks import storage
 
 MAD_SCALE = 1.4826
@@ -132,8 +132,10 @@ FROM x JOIN a USING (day, product)
 WHERE mad > 0 AND abs((price - median) / (1.4826 * mad)) > 3.5
 """
 
-PRICES_WITH_STATION_ASOF_SQL = f"""
+_PRICES_WITH_STATION_ASOF_SQL_TZ = f"""
 WITH h AS ({_STATION_HISTORY_SQL})
 SELECT q.fetch_id, q.fetched_at, q.place_id, q.product, q.price, h.cre_id, h.name
 FROM ({_q.VALID_QUOTES}) q ASOF LEFT JOIN h ON q.place_id = h.place_id AND q.fetched_at >= h.valid_from
 """
+
+PRICES_WITH_STATION_ASOF_SQL = _q.naive_utc(_PRICES_WITH_STATION_ASOF_SQL_TZ, ['fetched_at'])

@@ -103,13 +103,15 @@ SELECT g._type AS raw_type, {_q.product('g._type')} AS product, count(*) AS quot
 FROM (SELECT unnest(gas_price) AS g FROM price_records) GROUP BY g._type
 """
 
-CURRENT_PRICES_SQL = _q.CURRENT_PRICES
+CURRENT_PRICES_SQL = _q.naive_utc(_q.CURRENT_PRICES, ["fetched_at"])
 
-PRICE_CHANGE_EVENTS_SQL = f"""
+_PRICE_CHANGE_EVENTS_SQL_TZ = f"""
 SELECT place_id, product, fetch_id, fetched_at, previous_price, price FROM (
   SELECT *, lag(price) OVER (PARTITION BY place_id, product ORDER BY fetched_at, fetch_id) AS previous_price
   FROM ({_q.DOWNLOAD_PRICES})
 ) WHERE previous_price IS NOT NULL AND previous_price <> price
 """
 
-DEDUPE_PRICE_RECORDS_SQL = "SELECT DISTINCT _place_id, gas_price, fetch_id, fetched_at, landed_at FROM price_records"
+PRICE_CHANGE_EVENTS_SQL = _q.naive_utc(_PRICE_CHANGE_EVENTS_SQL_TZ, ['fetched_at'])
+
+DEDUPE_PRICE_RECORDS_SQL = _q.naive_utc("SELECT DISTINCT _place_id, gas_price, fetch_id, fetched_at, landed_at FROM price_records", ["fetched_at", "landed_at"])

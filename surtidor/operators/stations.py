@@ -250,9 +250,9 @@ FROM station_records WHERE _place_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY _place_id, fetch_id ORDER BY {_q.STATION_PICK_ORDER}) = 1
 """
 
-CURRENT_STATIONS_SQL = _q.CURRENT_STATIONS
+CURRENT_STATIONS_SQL = _q.naive_utc(_q.CURRENT_STATIONS, ["first_seen", "last_seen"])
 
-STATION_HISTORY_SCD2_SQL = f"""
+_STATION_HISTORY_SCD2_SQL_TZ = f"""
 WITH l AS (
   SELECT *, lag(struct_pack(cre_id, name, x, y)) OVER (PARTITION BY place_id ORDER BY fetched_at, fetch_id) AS prev
   FROM ({_LISTINGS_SQL})
@@ -266,6 +266,8 @@ SELECT place_id, fetched_at AS valid_from,
 FROM s
 """
 
+STATION_HISTORY_SCD2_SQL = _q.naive_utc(_STATION_HISTORY_SCD2_SQL_TZ, ['valid_from', 'valid_to'])
+
 _DOWNLOADS_SQL = """
 SELECT fetch_id, lag(fetch_id) OVER (ORDER BY fetched_at, fetch_id) AS previous_fetch_id
 FROM (SELECT DISTINCT fetch_id, fetched_at FROM station_records)

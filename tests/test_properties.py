@@ -146,5 +146,6 @@ def test_render_then_parse_round_trip(spark, tmp_path_factory, records):
     path = os.path.join(folder, "feed_files.parquet")
     pq.write_table(pa.table({"file_id": pa.array([1], pa.int64()), "fetch_id": pa.array([5], pa.int64()), "feed": ["prices"], "content": [_render(records)]}), path)
     got = sorted(((r["place_id"], r["type_product"], r["price_text"]) for r in xml_feeds.parse_price_files(spark.read.parquet(path)).collect()), key=str)
-    expected = sorted(((pid, t, v if v else None) for pid, quotes in records for t, v in quotes), key=str)
+    # An element whose text is empty or only white space reads as NULL.
+    expected = sorted(((pid, t, v if v.strip() else None) for pid, quotes in records for t, v in quotes), key=str)
     assert got == expected
