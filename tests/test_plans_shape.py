@@ -31,3 +31,16 @@ def test_current_prices_is_one_partial_aggregation(spark, small_folder):
     plan = jobs.current_prices(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "partial_max" in plan
+
+
+def test_top_k_is_cut_before_the_shuffle(spark, small_folder):
+    df = jobs.top_expensive_stations(spark, small_folder)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_neighbour_search_collapses_locations_before_the_shuffle(spark, small_folder):
+    df = jobs.cheapest_nearby_station(spark, small_folder)
+    df.write.format("noop").mode("overwrite").save()
+    assert _plan(df).count("WindowGroupLimit") >= 2
