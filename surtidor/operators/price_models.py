@@ -157,7 +157,8 @@ def forecast_station_prices(daily: DataFrame, current_st: DataFrame, own_weight:
     """
     w = Window.partitionBy("place_id", "product").orderBy("day")
     changes = daily.withColumn("change", F.col("price") - F.lag("price").over(w))
-    changes = changes.withColumn("own_trend", F.avg("change").over(w.rowsBetween(-6, 0)))
+    # Changes between the last seven daily prices: this row's change and the five before it.
+    changes = changes.withColumn("own_trend", F.avg("change").over(w.rowsBetween(-5, 0)))
     cells = current_st.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
         "place_id", F.floor(F.col("latitude") / cell_degrees).cast("long").alias("cy"), F.floor(F.col("longitude") / cell_degrees).cast("long").alias("cx")
     )

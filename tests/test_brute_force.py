@@ -185,3 +185,24 @@ def test_station_state_merge_is_order_free_and_idempotent(spark, small_folder):
     merged = stations.merge_station_state(merged, stations.station_state(halves[0]))
     direct = stations.station_state(records)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_forecast_own_trend_matches_daily_series(spark, small_folder):
+    from surtidor.operators import price_models
+
+    daily = prices.daily_prices(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    current = jobs.current_stations(spark, small_folder)
+    got = {(r["place_id"], r["product"]): r for r in price_models.forecast_station_prices(daily, current, own_weight=1.0).collect()}
+    series = defaultdict(list)
+    for pid, product, day, price in daily.select("place_id", "product", "day", "price").collect():
+        series[(pid, product)].append((day, price))
+    assert set(got) == set(series)
+    for key, rows in series.items():
+        rows.sort()
+        changes = [b[1] - a[1] for a, b in zip(rows, rows[1:])]
+        recent = changes[-6:]
+        trend = sum(recent) / len(recent) if recent else 0.0
+        r = got[key]
+        assert r["last_day"] == rows[-1][0] and r["last_price"] == rows[-1][1]
+        assert (r["forecast_day"] - r["last_day"]).days == 1
+        assert math.isclose(r["forecast_price"], rows[-1][1] + trend, rel_tol=1e-9, abs_tol=1e-9)
