@@ -77,7 +77,10 @@ def publish_table(
 
 
 def published(spark: SparkSession, spec: TableSpec, schema: str = WAREHOUSE_SCHEMA) -> DataFrame:
-    """The rows readers currently see for a published table."""
+    """The rows readers currently see for a published table (empty if never published)."""
+    if not spark.catalog.tableExists(f"`{schema}`.`{spec.name}`"):
+        ddl = ", ".join(f"`{c.name}` {c.sql_type}" for c in spec.columns)
+        return spark.createDataFrame([], ddl)
     return spark.table(f"`{schema}`.`{spec.name}`")
 
 
