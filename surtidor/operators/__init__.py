@@ -1,0 +1 @@
+"""DataFrame transformations, one module per subject (staging, prices, stations, permits, ...)."""
