@@ -149,3 +149,23 @@ def test_render_then_parse_round_trip(spark, tmp_path_factory, records):
     # An element whose text is empty or only white space reads as NULL.
     expected = sorted(((pid, t, v if v.strip() else None) for pid, quotes in records for t, v in quotes), key=str)
     assert got == expected
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_folder):
+    from surtidor.operators import permits, prices as price_ops, stations as station_ops
+
+    records = spark.read.parquet(f"{small_folder}/price_records.parquet")
+    station_records = spark.read.parquet(f"{small_folder}/station_records.parquet")
+    permit_rows = spark.read.parquet(f"{small_folder}/permit_rows.parquet")
+    attempts = spark.read.parquet(f"{small_folder}/fetch_attempts.parquet")
+    shuffled = records.repartition(13, F.rand(3))
+    for job in (price_ops.current_prices, price_ops.daily_prices, price_ops.price_change_events):
+        a = sorted(map(tuple, job(records).collect()), key=str)
+        b = sorted(map(tuple, job(shuffled).collect()), key=str)
+        assert a == b
+    st_a = station_ops.current_stations(station_records)
+    st_b = station_ops.current_stations(station_records.repartition(5, F.rand(1)))
+    assert sorted(map(tuple, st_a.collect()), key=str) == sorted(map(tuple, st_b.collect()), key=str)
+    en_a = permits.enrich_stations_with_permits(st_a, permit_rows, attempts)
+    en_b = permits.enrich_stations_with_permits(st_b, permit_rows.repartition(4, F.rand(2)), attempts)
+    assert sorted(map(tuple, en_a.collect()), key=str) == sorted(map(tuple, en_b.collect()), key=str)
