@@ -36,13 +36,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(c.name).cast(c.sql_type).alias(c.name) for c in spec.columns])
 
 
-def ensure_schema(spark: SparkSession, schema: str = WAREHOUSE_SCHEMA) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+def ensure_schema(spark: SparkSession, schema: str = WAREHOUSE_SCHEMA, location: str | None = None) -> None:
+    """Create the schema if missing, with its folder at ``location`` when given."""
+    where = f" LOCATION {_quote(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`{where}")
 
 
 def create_table(spark: SparkSession, spec: TableSpec, location: str, schema: str = WAREHOUSE_SCHEMA, name: str | None = None) -> str:
     """Create a Parquet table with the declared types and comments if it is missing."""
-    ensure_schema(spark, schema)
+    ensure_schema(spark, schema, posixpath.join(posixpath.dirname(posixpath.dirname(location.rstrip("/"))), f"{schema}.db"))
     full = f"`{schema}`.`{name or spec.name}`"
     comment = f" COMMENT {_quote(spec.comment)}" if spec.comment else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({spec.ddl_columns()}) USING parquet{comment} LOCATION {_quote(location)}")
