@@ -308,3 +308,18 @@ DUPLICATE_PERMITS_SQL = f"""
 SELECT {_q.permit('cre_id')} AS permit, count(DISTINCT place_id) AS n_stations, list_sort(list(DISTINCT place_id)) AS place_ids
 FROM ({_q.CURRENT_STATIONS}) WHERE cre_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT place_id) >= 2
 """
+
+STATION_COMPONENTS_BY_PERMIT_SQL = f"""
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT _place_id AS a, {_q.permit('cre_id')} AS p FROM station_records WHERE _place_id IS NOT NULL AND cre_id IS NOT NULL
+), links AS (
+  SELECT DISTINCT e1.a AS a, e2.a AS b FROM edges e1 JOIN edges e2 ON e1.p = e2.p
+), nodes AS (
+  SELECT DISTINCT _place_id AS a FROM station_records WHERE _place_id IS NOT NULL
+), reach(a, b) AS (
+  SELECT a, a FROM nodes
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+)
+SELECT a AS place_id, min(b) AS component_id, count(DISTINCT b) AS component_size FROM reach GROUP BY a
+"""
