@@ -64,14 +64,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each holds about SLICE_BYTES of text or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each holds about ``size`` bytes of text or a single row."""
     for batch in batches:
         ends = np.cumsum(np.diff(text_buffer(batch.column(column))[1]))
         begin = 0
         while begin < batch.num_rows:
             base = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+            end = max(begin + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
