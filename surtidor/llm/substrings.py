@@ -62,26 +62,24 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, q: int) -> I
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], length: int, q: int) -> Iterator[pa.RecordBatch]:
-    """The runs of each piece of text, placed by its ``key`` and where the piece begins there."""
+    """The runs of each piece of text, placed by its ``key``, where the piece begins there (``origin``) and where the run does."""
     for part in slices(batches, "piece"):
         data, offsets = text_buffer(part.column("piece"))
         keys, base = part.column("key").to_numpy(), part.column("at").to_numpy()
         for bucket, whole, starts, sizes in window_runs(data, offsets, length, q):
             rows = np.searchsorted(offsets, starts, side="right") - 1
-            columns = [bucket.view(np.int64), whole.view(np.int64), keys[rows], base[rows] + starts - offsets[rows], sizes]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["bucket", "whole", "key", "at", "size"])
+            columns = [bucket.view(np.int64), whole.view(np.int64), keys[rows], base[rows], base[rows] + starts - offsets[rows], sizes]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["bucket", "whole", "key", "origin", "at", "size"])
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text under each of a document's runs."""
+    """The text under each run of a piece."""
     for part in slices(batches, "piece"):
         keys, at, pieces = [], [], []
         for key, base, text, runs in zip(*(part.column(c) for c in ("key", "at", "piece", "runs")), strict=True):
             view = memoryview(text.as_buffer())
             for run in runs.as_py():
                 begin = run["at"] - base.as_py()
-                if begin < 0 or begin + run["size"] + length - 1 > len(view):
-                    continue  # it lies in another piece of the document
                 keys.append(key.as_py())
                 at.append(run["at"])
                 pieces.append(bytes(view[begin : begin + run["size"] + length - 1]))
@@ -126,20 +124,20 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts(key, text)`` may hold a text many times; equal texts have equal keys and runs.
     """
     pieces = texts.select("key", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("piece"))
-    schema, settled = "bucket long, whole long, key long, at long, size long", []
+    schema, settled = "bucket long, whole long, key long, origin long, at long, size long", []
     for share in STEPS:
         runs = stored(pieces.mapInArrow(partial(runs_of, length=length, q=round(share * length)), schema))
         shared = runs.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
         runs = stored(runs.join(shared, "bucket"))
-        one = F.min(F.struct("key", "at", "size")).alias("one")
+        one = F.min(F.struct("key", "origin", "at", "size")).alias("one")
         classes = stored(runs.groupBy("bucket", "whole").agg(F.count("*").alias("n"), one))
         settled.append(runs.join(classes.filter("n > 1"), ["bucket", "whole"]).select("key", "at", "size").distinct())
         if share == STEPS[-1]:
             break
         # one run stands for those with the same text; buckets where all runs are settled are done
         left = classes.join(classes.filter("n = 1").select("bucket").distinct(), "bucket", "left_semi").select("one.*")
-        left = left.groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("runs"))
-        cut = pieces.join(left, "key").mapInArrow(partial(cut_pieces, length=length), "key long, at long, piece binary")
+        left = left.groupBy("key", F.col("origin").alias("at")).agg(F.collect_list(F.struct("at", "size")).alias("runs"))
+        cut = pieces.join(left, ["key", "at"]).mapInArrow(partial(cut_pieces, length=length), "key long, at long, piece binary")
         pieces = stored(cut.dropDuplicates(["key", "at"]) if share == STEPS[0] else cut)
     found = settled[0]
     for more in settled[1:]:
