@@ -103,14 +103,14 @@ def open_groups(table: pa.Table, percent: int) -> pa.Table:
     sizes = np.array([len(s) for s in sets])
     first = np.flatnonzero(table.column("side").to_numpy() == 0)
     members = first if same else np.flatnonzero(table.column("side").to_numpy() == 1)
-    codes = np.concatenate([sets[i] for i in members])
+    codes = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in members)])
     owner = np.repeat(np.arange(len(members)), sizes[members])
     order = np.argsort(codes, kind="stable")
     owner = owner[order]
     union, starts = np.unique(codes[order], return_index=True)
     ends = np.append(starts[1:], len(codes))
     links, a, b = np.zeros(len(keys), np.int64), [], []
-    for q in first:
+    for q in first if len(members) else ():
         at = np.minimum(np.searchsorted(union, sets[q]), len(union) - 1)
         at = at[union[at] == sets[q]]
         if 100 * len(at) < percent * sizes[q]:  # no member can share enough
@@ -160,12 +160,15 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.max("n").alias("n")
     )
 
-    # Documents that share a leading shingle: the one with the smallest key leads.
+    # Leading shingles of several sets, and among them those of sets of fitting sizes: such two share one
+    # of the size classes that each set is put in. The set with the smallest key leads.
     postings = described.select("key", "n", F.explode("leading").alias("code"))
-    led = stored(
-        postings.selectExpr("code", "key", "first(key) over (partition by code order by key) as leader").filter("key <> leader").distinct()
-    )
-    shared = led.select("code", "key", "leader").unionByName(led.selectExpr("code", "leader as key", "leader").distinct())
+    repeated = "min(key) over (partition by code) <> max(key) over (partition by code) as repeated"
+    postings = stored(postings.selectExpr("code", "key", "n", repeated).filter("repeated").select("code", "key", "n").distinct())
+    step = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) + 1e-9)
+    shared = postings.select("key", "n", "code", F.explode(F.array(step, step + 1)).alias("step")).select("key", "n", F.xxhash64("code", "step").alias("code"))
+    leaders = shared.groupBy("code").agg(F.min("key").alias("leader"), F.max("key").alias("last")).filter("leader <> last")
+    shared = stored(shared.join(leaders.select("code", "leader"), "code"))
     groups = shared.groupBy("key").agg(F.min("leader").alias("leader"))
     sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
     members = stored(
@@ -173,21 +176,16 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         .select("key", F.xxhash64("leader", F.expr("pmod(xxhash64(key), parts)")).alias("group"))
         .join(classes, "key")
     )
-    spans = members.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    met = shared.join(members.select("key", "group"), "key").select("code", "group").distinct()
-    pairs = (
-        met.select("code", F.col("group").alias("left"))
-        .join(met.select("code", F.col("group").alias("right")), "code")
-        .filter(F.col("left") < F.col("right"))
-        .select("left", "right")
+    # a document meets another group only if it shares a leading shingle with a member of a fitting size
+    coded = stored(shared.select("code", "key").join(members.select("key", "group", "n"), "key"))
+    met = coded.groupBy("code", F.col("group").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    asked = coded.join(met, "code").filter(f"group <> other and 100 * n >= {percent} * low and 100 * high >= {percent} * n")
+    sides = (
+        asked.select("key", "group", "other")
         .distinct()
-        .join(spans.selectExpr("group as left", "low as low1", "high as high1"), "left")
-        .join(spans.selectExpr("group as right", "low as low2", "high as high2"), "right")
-        .filter(f"100 * high1 >= {percent} * low2 and 100 * high2 >= {percent} * low1")
-        .select("left", "right")
-        .unionByName(spans.selectExpr("group as left", "group as right"))
+        .selectExpr("key", "least(group, other) as left", "greatest(group, other) as right", "int(group > other) as side")
+        .unionByName(members.selectExpr("key", "group as left", "group as right", "0 as side"))
     )
-    sides = pairs.selectExpr("left", "right", "explode(if(left = right, array(0), array(0, 1))) as side")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(members.select("text_key"), "text_key", "left_semi")
 
     def opened(table: pa.Table) -> pa.Table:
@@ -195,8 +193,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     sets = stored(texts.select("text").mapInArrow(partial(sets_of, width=width), "key long, codes binary").dropDuplicates(["key"]))
     found = stored(
-        sides.withColumn("group", F.when(F.col("side") == 0, F.col("left")).otherwise(F.col("right")))
-        .join(members.select("group", "key", "copies"), "group")
+        sides.join(members.select("key", "copies"), "key")
         .join(sets, "key")
         .select("left", "right", "side", "key", "copies", "codes")
         .groupBy("left", "right")
