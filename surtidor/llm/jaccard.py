@@ -86,18 +86,20 @@ def describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels
         yield pa.RecordBatch.from_arrays([*columns, pa.array(leading, pa.list_(pa.int64()))], ["doc_id", "text_key", "n", "key", "leading"])
 
 
-def sets_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each text as bytes, with its key."""
+def meeting_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text as bytes, once for every meeting of groups that it takes part in."""
     for part in slices(batches, "text"):
-        sets = list(shingle_sets(part.column("text"), width))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "codes"]
-        )
+        meetings = part.column("meetings")
+        rows = np.repeat(np.arange(len(meetings)), np.diff(meetings.offsets.to_numpy()))
+        sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
+        columns = [*meetings.flatten().flatten(), *(c.take(pa.array(rows)) for c in (part.column("key"), part.column("copies"), sets))]
+        yield pa.RecordBatch.from_arrays(columns, ["left", "right", "side", "key", "copies", "codes"])
 
 
 def open_groups(table: pa.Table, percent: int) -> pa.Table:
     """Links between the documents of two groups (or within one), as edges and as counts per document."""
     same = table.column("left")[0].as_py() == table.column("right")[0].as_py()
+    table = table.take(np.unique(table.column("key").to_numpy(), return_index=True)[1])  # repeated rows come repeatedly
     keys, copies = table.column("key").to_numpy(), table.column("copies").to_numpy()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("codes")]
     sizes = np.array([len(s) for s in sets])
@@ -157,7 +159,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         )
     )
     classes = described.filter("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.max("n").alias("n")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("one"), F.max("n").alias("n")
     )
 
     # Leading shingles of several sets, and among them those of sets of fitting sizes: such two share one
@@ -186,19 +188,18 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         .selectExpr("key", "least(group, other) as left", "greatest(group, other) as right", "int(group > other) as side")
         .unionByName(members.selectExpr("key", "group as left", "group as right", "0 as side"))
     )
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(members.select("text_key"), "text_key", "left_semi")
+    # the sets are made anew from one text each, so they travel only to where they meet
+    meetings = sides.groupBy("key").agg(F.collect_list(F.struct("left", "right", "side")).alias("meetings"))
+    wanted = stored(meetings.join(members, "key").select("key", "copies", "meetings", F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("text_key")))
+    texts = docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("one_id")))
+    sets = texts.select("text", "key", "copies", "meetings").mapInArrow(
+        partial(meeting_sets, width=width), "left long, right long, side int, key long, copies long, codes binary"
+    )
 
     def opened(table: pa.Table) -> pa.Table:
         return open_groups(table, percent)
 
-    sets = stored(texts.select("text").mapInArrow(partial(sets_of, width=width), "key long, codes binary").dropDuplicates(["key"]))
-    found = stored(
-        sides.join(members.select("key", "copies"), "key")
-        .join(sets, "key")
-        .select("left", "right", "side", "key", "copies", "codes")
-        .groupBy("left", "right")
-        .applyInArrow(opened, "a long, b long, links long")
-    )
+    found = stored(sets.groupBy("left", "right").applyInArrow(opened, "a long, b long, links long"))
 
     roots = components(found.filter("b is not null").select("a", "b"))
     links = found.filter("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
