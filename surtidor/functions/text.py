@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from surtidor.functions.parsing import strip_outer_space
 
 # Unicode blocks whose precomposed letters are mapped to their base letter: Latin-1
-# Supplement, Latin Extended-A and -B, and Latin Extended Additional.
-_ACCENTED_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
+# Supplement, Latin Extended-A and -B, Greek, Cyrillic, Latin Extended Additional and Greek Extended.
+_ACCENTED_RANGES = ((0x00C0, 0x024F), (0x0370, 0x052F), (0x1E00, 0x1FFF))
 
 
 @lru_cache(maxsize=1)
@@ -45,7 +45,7 @@ NON_BLANK_LABEL = r"[^\s\p{M}]"
 
 
 # Labels made only of these characters are already canonical.
-CANONICAL_LABEL = r"^[a-z0-9]+$"
+CANONICAL_LABEL = r"^[a-z0-9]+\z"
 
 
 def normalize_product_text(raw: Column) -> Column:

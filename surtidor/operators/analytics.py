@@ -182,9 +182,11 @@ def product_price_correlation(daily: DataFrame, enriched: DataFrame) -> DataFram
         F.avg(F.when(F.col("product") == "regular", F.col("price"))).alias("r"),
         F.avg(F.when(F.col("product") == "premium", F.col("price"))).alias("p"),
     )
-    both = per_day.where(F.col("r").isNotNull() & F.col("p").isNotNull())
-    agg = both.groupBy("state").agg(
-        F.count(F.lit(1)).alias("n_days"),
+    # a state without a day that has both prices keeps its row
+    both = F.col("r").isNotNull() & F.col("p").isNotNull()
+    both_prices = per_day.select("state", F.when(both, F.col("r")).alias("r"), F.when(both, F.col("p")).alias("p"))
+    agg = both_prices.groupBy("state").agg(
+        F.count("r").alias("n_days"),
         F.corr("r", "p").alias("_corr"),
         (F.min("r") == F.max("r")).alias("_r_const"),
         (F.min("p") == F.max("p")).alias("_p_const"),
@@ -330,9 +332,9 @@ pd AS (
   SELECT e.state, d.day, avg(d.price) FILTER (WHERE d.product = 'regular') AS r,
          avg(d.price) FILTER (WHERE d.product = 'premium') AS p
   FROM ({_q.DAILY_PRICES}) d JOIN e USING (place_id) GROUP BY e.state, d.day
-), b AS (SELECT * FROM pd WHERE r IS NOT NULL AND p IS NOT NULL)
-SELECT state, count(*) AS n_days,
-       CASE WHEN count(*) >= 3 AND min(r) < max(r) AND min(p) < max(p) THEN corr(r, p) END AS corr
+), b AS (SELECT state, CASE WHEN p IS NOT NULL THEN r END AS r, CASE WHEN r IS NOT NULL THEN p END AS p FROM pd)
+SELECT state, count(r) AS n_days,
+       CASE WHEN count(r) >= 3 AND min(r) < max(r) AND min(p) < max(p) THEN corr(r, p) END AS corr
 FROM b GROUP BY state
 """
 

@@ -61,21 +61,25 @@ def test_refresh_blocks_prices_when_places_fail(spark, tiny_folder, scratch):
     assert out["places_details"].status == "published"
 
 
-def test_incremental_load_exactly_once_with_stops_and_late_rows(spark, tiny_folder, scratch):
+def test_incremental_load_exactly_once_with_stops_and_late_rows(spark, tiny_folder, scratch, monkeypatch):
     records = spark.read.parquet(f"{tiny_folder}/price_records.parquet")
-    cutoff = records.agg(F.expr("percentile_approx(unix_micros(landed_at), 0.5)")).first()[0]
-    early = records.where(F.unix_micros("landed_at") <= cutoff)
     root = os.path.join(scratch, "history")
-    # A run over the early records that stops after two batches, then a resumed run.
-    refresh.load_price_history(spark, early, root, max_batches=2, batch_hours=24)
-    refresh.load_price_history(spark, early, root, batch_hours=24 * 7)
-    # A batch written but never committed (a stop before the ledger entry) must not count.
-    refresh.load_price_history(spark, records, root, max_batches=0)
-    # Later records, late landings of old downloads included, arrive in a later run.
-    history = refresh.load_price_history(spark, records, root)
-    assert _multiset(history) == _multiset(staging.build_prices(records))
-    again = refresh.load_price_history(spark, records, root)
-    assert again.count() == staging.build_prices(records).count()
+    # Half the downloads, and of one more only a part; the rest has no later landing times.
+    ids = sorted(r[0] for r in records.select("fetch_id").distinct().collect())
+    half = ids[len(ids) // 2]
+    early = records.where((F.col("fetch_id") < half) | ((F.col("fetch_id") == half) & (F.col("_place_id") % 2 == 0)))
+    assert _multiset(refresh.load_price_history(spark, early, root)) == _multiset(staging.build_prices(early))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:  # the rows are written, but not committed
+        patched.setattr(refresh, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.load_price_history(spark, records, root)
+    assert _multiset(refresh.read_price_history(spark, root)) == _multiset(staging.build_prices(early))
+    for _ in range(2):
+        assert _multiset(refresh.load_price_history(spark, records, root)) == _multiset(staging.build_prices(records))
 
 
 def test_export_replaces_only_rewritten_dates(spark, tiny_folder, scratch):
