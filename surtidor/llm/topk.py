@@ -77,7 +77,8 @@ def best_matches(rows: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     shards, blocks = max(1, -(-n_rows // SHARD)), max(1, -(-n_queries // QUERIES))
     points = rows.select("vec_id", "embedding", "length", F.expr(f"pmod(xxhash64(vec_id), {shards})").alias("shard"))
     queries = rows.filter("is_query").dropDuplicates(["vec_id"])
-    queries = queries.select("vec_id", "embedding", "length", F.expr(f"pmod(xxhash64(vec_id, 1), {blocks})").alias("block"), F.expr(f"pmod(xxhash64(vec_id, 2), {shards})").alias("home"))
+    own = [F.col(name).alias(name) for name in ("vec_id", "embedding", "length")]  # apart from the columns of the points
+    queries = queries.select(*own, F.expr(f"pmod(xxhash64(vec_id, 1), {blocks})").alias("block"), F.expr(f"pmod(xxhash64(vec_id, 2), {shards})").alias("home"))
     points = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("block", F.col("block").cast("long"))
 
     def searched(left: pa.Table, right: pa.Table) -> pa.Table:
