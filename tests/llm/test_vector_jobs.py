@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from surtidor.llm import embeddings, topk
@@ -36,7 +37,9 @@ def test_similar_vectors_link_as_brute_force_does(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in ODD)
 
 
-def test_best_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("shard", [100, 20_000])
+def test_best_matches_equal_brute_force(spark, monkeypatch, shard):
+    monkeypatch.setattr(topk, "SHARD", shard)
     x = np.random.default_rng(2).integers(-3, 4, (500, 6))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(9001, None), (9002, [])], "vec_id long, embedding array<long>")
     got = topk.best_matches(rows, F.col("vec_id") % 50 == 0, 5).collect()
