@@ -49,13 +49,18 @@ REPORT_DATE_COLUMNS = ("date_entry", "plenary_date")
 
 def build_prices(price_records: DataFrame) -> DataFrame:
     """One row per element of ``gas_price``; records with a NULL or empty array give none."""
-    quotes = price_records.select("fetch_id", "_place_id", F.explode("gas_price").alias("g"))
+    quotes = price_records.select("fetch_id", F.col("_place_id").alias("place_id"), F.explode("gas_price").alias("g"))
+    return type_price_quotes(quotes.select("fetch_id", "place_id", F.col("g._type").alias("type_product"), F.col("g._VALUE").alias("price_text")))
+
+
+def type_price_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes ``(fetch_id, place_id, type_product, price_text)`` classified and in staged types."""
     return quotes.select(
-        F.col("fetch_id"),
-        to_int32(F.col("_place_id")).alias("place_id"),
-        classify_fuel(F.col("g._type")).alias("fuel_type"),
-        F.col("g._type").alias("type_product"),
-        parse_float32(F.col("g._VALUE")).alias("price"),
+        "fetch_id",
+        to_int32(F.col("place_id")).alias("place_id"),
+        classify_fuel(F.col("type_product")).alias("fuel_type"),
+        "type_product",
+        parse_float32(F.col("price_text")).alias("price"),
     )
 
 

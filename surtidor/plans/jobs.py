@@ -9,6 +9,7 @@ publish or persist something also take their output location from the session (s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_models, prices, staging, stations
 from surtidor.plans import refresh
@@ -29,10 +30,8 @@ def _out(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def _staged_dataset(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    """Overwrite a staged dataset as Parquet below the shared folder and read it back."""
-    path = storage.job_path(spark, "staged", storage.source_tag(folder), name)
-    warehouse.write_snapshot(df, path)
-    return spark.read.parquet(path)
+    """Write a staged dataset as Parquet to a new folder below the shared one and read it back."""
+    return storage.write_run(df, "staged", storage.source_tag(folder), name)
 
 
 def build_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,13 +412,14 @@ def station_price_sample(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Staged price rows that break a declared constraint, with the first reason.
 
-    Every staged row is written once, to the valid table or the quarantine table.
+    Every staged row is written once, below ``outcome=valid`` or ``outcome=quarantined``; each
+    of the two folders can be read as a table of its own.
     """
-    target = _out(spark, folder, "price_quarantine")
-    constraints.split_price_rows(
-        staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records")), target
+    quotes, places = staging.build_prices(_t(spark, folder, "price_records")), staging.build_places(_t(spark, folder, "station_records"))
+    split = storage.write_run(
+        constraints.split_price_rows(quotes, places), "price_quarantine", storage.source_tag(folder), partition_by=("outcome",)
     )
-    return constraints.read_quarantined(spark, target)
+    return split.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 # --- XML feed files ----------------------------------------------------------------------
@@ -433,6 +433,12 @@ def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return xml_feeds.price_quotes_of(records, xml_feeds.FILE_KEYS)
 
 
+def stage_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged prices straight from the landed price XML files (written as Parquet)."""
+    quotes = xml_feeds.parse_price_files(_t(spark, folder, "feed_files"))
+    return _staged_dataset(spark, folder, "price_files", staging.type_price_quotes(quotes))
+
+
 def parse_station_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed station XML files parsed into one row per station record; malformed counts written aside."""
     records = storage.materialize(xml_feeds.station_file_records(_t(spark, folder, "feed_files")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,17 @@ def source_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def write_run(df: DataFrame, *parts: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below ``parts`` and return its rows, read from there.
+
+    No run overwrites another, so earlier results stay readable and concurrent sessions don't
+    disturb each other. Expire old run folders by age, with the rest of the shared folder.
+    """
+    path = job_path(df.sparkSession, *parts, uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surtidor.operators import staging
-from surtidor.plans import refresh
+from surtidor.plans import jobs, refresh
 from surtidor.sinks import specs, warehouse
 from surtidor.sources import landing
 
@@ -61,6 +61,59 @@ def test_refresh_blocks_prices_when_places_fail(spark, tiny_folder, scratch):
     assert out["places_details"].status == "published"
 
 
+def test_refresh_goes_on_when_a_table_fails(spark, tiny_folder, scratch):
+    tables = [spark.read.parquet(f"{tiny_folder}/{t}.parquet") for t in ("fetch_attempts", "price_records", "station_records", "permit_rows")]
+    schema = "refresh_failure_test"
+    assert {o.status for o in refresh.refresh_all(spark, *tables, scratch, schema)} == {"published"}
+    before = [_multiset(warehouse.published(spark, t, schema)) for t in (specs.PLACES, specs.PRICES)]
+    assert all(before)
+    tables[2] = tables[2].withColumn("cre_id", F.raise_error(F.lit("unreadable")).cast("string"))
+    out = {o.table_name: o for o in refresh.refresh_all(spark, *tables, scratch, schema)}
+    assert {name: o.status for name, o in out.items()} == {"places": "failed", "prices": "blocked", "places_details": "published"}
+    assert refresh.outcomes_frame(spark, list(out.values())).count() == 3
+    assert [_multiset(warehouse.published(spark, t, schema)) for t in (specs.PLACES, specs.PRICES)] == before
+
+
+def test_prices_come_from_xml_downloads_only(spark, scratch):
+    day = "timestamp'2024-01-0{} 00:00:00'"
+    attempts = spark.sql(
+        f"""SELECT * FROM VALUES (1L, 'prices', {day.format(1)}, 200, 'application/xml'), (2L, 'prices', {day.format(2)}, 200, 'application/pdf')
+        AS t(fetch_id, feed, requested_at, http_status, content_type)"""
+    )
+    records = spark.createDataFrame(
+        [(1, 7, [("diesel", "20.5")]), (2, 7, [("diesel", "21.5")])], "fetch_id long, _place_id long, gas_price array<struct<_type: string, _VALUE: string>>"
+    )
+    refresh.replace_prices_table(spark, attempts, records, scratch, "xml_only_test")
+    assert _multiset(warehouse.published(spark, specs.PRICES, "xml_only_test")) == [(7, "diesel", "diesel", 20.5)]
+
+
+def test_version_table_has_declared_varchar_lengths(spark, scratch):
+    warehouse.create_table(spark, specs.PRICES, os.path.join(scratch, "tables", "prices", "v_1"), "varchar_test")
+    types = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE varchar_test.prices").collect()}
+    assert types["type_product"] == "varchar(30)" and types["price"] == "double"
+
+
+def test_repeated_runs_leave_earlier_results_readable(spark, tiny_folder):
+    for job in (jobs.build_prices, jobs.quarantine_bad_quotes):
+        first = job(spark, tiny_folder)
+        rows = first.count()
+        assert job(spark, tiny_folder).count() == rows == first.count()
+
+
+def test_quarantine_of_no_rows_is_empty(spark, tiny_folder, scratch):
+    for name in ("price_records", "station_records"):
+        spark.read.parquet(f"{tiny_folder}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    got = jobs.quarantine_bad_quotes(spark, scratch)
+    assert got.columns == ["fetch_id", "place_id", "fuel_type", "type_product", "price", "reason"] and got.count() == 0
+
+
+def test_staged_price_files_are_the_parsed_quotes_in_staged_types(spark, small_folder):
+    parsed = jobs.parse_price_files(spark, small_folder)
+    records = parsed.select("fetch_id", F.col("place_id").alias("_place_id"), F.array(F.struct(F.col("type_product").alias("_type"), F.col("price_text").alias("_VALUE"))).alias("gas_price"))
+    got = _multiset(jobs.stage_price_files(spark, small_folder))
+    assert got and got == _multiset(staging.build_prices(records))
+
+
 def test_incremental_load_exactly_once_with_stops_and_late_rows(spark, tiny_folder, scratch, monkeypatch):
     records = spark.read.parquet(f"{tiny_folder}/price_records.parquet")
     root = os.path.join(scratch, "history")
@@ -98,6 +151,13 @@ def test_export_replaces_only_rewritten_dates(spark, tiny_folder, scratch):
     assert first.count() == rows.where(F.col("fetch_date") == dates[0]).count()
 
 
+def test_export_writes_few_files_per_date(spark, tiny_folder, scratch):
+    rows = refresh.quotes_with_fetch_date(spark.read.parquet(f"{tiny_folder}/price_records.parquet").repartition(20))
+    refresh.export_price_history(rows, os.path.join(scratch, "export"))
+    back = spark.read.parquet(os.path.join(scratch, "export"))
+    assert len(back.inputFiles()) < 2 * back.select("fetch_date").distinct().count()
+
+
 def test_land_files_writes_exact_bytes(spark, small_folder, scratch):
     files = spark.read.parquet(f"{small_folder}/feed_files.parquet")
     attempts = spark.read.parquet(f"{small_folder}/fetch_attempts.parquet")
@@ -123,6 +183,21 @@ def _fake_transport(url, verify_tls, timeout):
     return int(code), None, f"HTTP {code}"
 
 
+def test_fetched_bytes_land_as_they_are(spark, scratch):
+    body = b"\xff\xfe<places/>"  # made up for the test; not valid UTF-8
+    files = spark.createDataFrame([(1, 5, "a/b.xml", bytearray(body))], "file_id long, fetch_id long, path string, content binary")
+    attempts = spark.createDataFrame([(5, 200)], "fetch_id long, http_status int")
+    assert [tuple(r) for r in landing.land_files(files, attempts, scratch).collect()] == [(1, "a/b.xml", len(body))]
+    with open(os.path.join(scratch, "a/b.xml"), "rb") as landed:
+        assert landed.read() == body
+
+
+def test_urls_are_dealt_to_several_tasks(spark):
+    manifest = spark.range(40).coalesce(1).selectExpr("string(id) as name", "'http://feed.invalid/ok' as url", "true as verify_tls")
+    fetched = landing.fetch_urls(manifest, transport=_fake_transport, parallelism=4)
+    assert fetched.select(F.spark_partition_id().alias("task")).distinct().count() == 4
+
+
 def test_fetch_keeps_only_200_bodies_and_retries(spark):
     manifest = spark.createDataFrame(
         [("a", "http://feed.invalid/ok", True), ("b", "http://feed.invalid/204", True), ("c", "http://feed.invalid/404", True),
