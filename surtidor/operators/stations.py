@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from surtidor.functions import clean_station_name, parse_decimal, permit_key
 from surtidor.functions import sql_text as _q
+from surtidor.sinks import storage
 
 STATION_ATTRS = ("cre_id", "name", "x", "y")
 
@@ -209,14 +210,15 @@ def station_components_by_permit(station_records: DataFrame, checkpoint_every: i
 
     Minimum-label propagation over the bipartite station-permit graph: permits take the
     smallest label of their stations, stations the smallest label of their permits, until
-    nothing changes. Each round is two joins and two partial aggregations; lineage is cut
-    with reliable checkpoints every few rounds, so the plan stays small for long chains.
+    nothing changes. A label is itself a station, so each round also takes over the label of
+    the label; that halves the way left, and long chains need few rounds. The edges are
+    computed once, and lineage is cut with reliable checkpoints every few rounds.
     """
     recs = station_records.where(F.col("_place_id").isNotNull()).select(
         F.col("_place_id").alias("place_id"), permit_key(F.col("cre_id")).alias("permit")
     )
     nodes = recs.select("place_id").distinct()
-    edges = recs.where(F.col("permit").isNotNull()).distinct()
+    edges = storage.materialize(recs.where(F.col("permit").isNotNull()).distinct())
     labels = nodes.select("place_id", F.col("place_id").alias("label"))
     rnd = 0
     previous = None
@@ -225,8 +227,10 @@ def station_components_by_permit(station_records: DataFrame, checkpoint_every: i
         permit_label = edges.join(labels, "place_id").groupBy("permit").agg(F.min("label").alias("plabel"))
         via_permit = edges.join(permit_label, "permit").groupBy("place_id").agg(F.min("plabel").alias("cand"))
         new_labels = labels.join(via_permit, "place_id", "left").select(
-            "place_id", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"), F.col("label").alias("old")
+            "place_id", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("near"), F.col("label").alias("old")
         )
+        shortcuts = labels.select(F.col("place_id").alias("near"), F.col("label").alias("far"))
+        new_labels = new_labels.join(shortcuts, "near").select("place_id", F.least("near", "far").alias("label"), "old")
         if rnd % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         else:

@@ -157,9 +157,11 @@ def test_stitch_joins_split_rows(spark):
 def test_market_clusters_cover_active_stations(spark, small_folder):
     current = jobs.current_stations(spark, small_folder)
     clusters = geo.station_market_clusters(current, k=8)
-    inside = current.where(F.col("is_active") & F.col("longitude").between(-118.5, -86.5) & F.col("latitude").between(14.5, 33.0))
-    assert clusters.count() == inside.count()
-    assert clusters.select("market").distinct().count() <= 8
+    active = current.where(F.col("is_active"))
+    inside = active.where(F.col("longitude").between(-118.5, -86.5) & F.col("latitude").between(14.5, 33.0))
+    assert clusters.count() == active.count() > inside.count()
+    assert clusters.where("market is not null").count() == inside.count()
+    assert clusters.where("market is not null").select("market").distinct().count() <= 8
 
 
 def test_classifier_meets_quality_bar(spark):

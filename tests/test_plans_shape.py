@@ -13,12 +13,28 @@ def _plan(df) -> str:
 
 
 def test_staging_has_no_shuffle_and_no_python(spark, small_folder):
-    for df in (jobs.build_prices(spark, small_folder), jobs.build_places(spark, small_folder), jobs.build_places_details(spark, small_folder)):
-        plan = _plan(df)
+    builds = {"price_records": staging.build_prices, "station_records": staging.build_places, "permit_rows": staging.build_places_details}
+    for table, build in builds.items():
+        plan = _plan(build(spark.read.parquet(f"{small_folder}/{table}.parquet")))
+        assert "Scan parquet" in plan
         assert "Exchange" not in plan
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_rows_of_one_station_are_split_for_the_key_check(spark, small_folder):
+    from surtidor.operators import constraints
+
+    prices = staging.build_prices(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    places = staging.build_places(spark.read.parquet(f"{small_folder}/station_records.parquet"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(constraints.tag_price_rows(prices, places))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("hashpartitioning(place_id") and "_part" in plan.split("SortMergeJoin")[1].split("\n")[0]
+
+
 def test_download_filter_and_columns_reach_the_scan(spark, small_folder):
     records = spark.read.parquet(f"{small_folder}/price_records.parquet")
     df = staging.build_prices(records.where(F.col("fetch_id") == F.lit(1000)))
