@@ -31,7 +31,7 @@ from surtidor.llm.words import shingle_codes, slices, text_buffer, word_codes
 #: Words in a shingle, and the least similarity in percent.
 WIDTH, PERCENT = 5, 80
 #: Shingles that are put last for being frequent, at most; the table of them is broadcast (16 MB at any corpus size).
-FREQUENT, SLOT_BITS = 1 << 18, 24
+FREQUENT, SLOT_BITS = 1 << 20, 24
 #: Documents in a group, at most on average; two groups are in memory at once.
 GROUP_SIZE = 2000
 
@@ -59,10 +59,16 @@ def repeated_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
 def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     """Logarithmic frequency of the most frequent shingles by slot of their code; 0 for all others."""
     counted = docs.select("text").mapInArrow(partial(repeated_shingles, width=width), "code long, n long")
-    top = counted.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow()
+    counted = stored(counted.groupBy("code").agg(F.floor(F.log2(F.sum("n") + 1)).alias("level")))
+    least, room = 256, FREQUENT
+    for level, n in sorted(map(tuple, counted.groupBy("level").count().collect()), reverse=True):
+        if n > room:
+            break
+        least, room = level, room - n
+    top = counted.filter(F.col("level") >= least).toArrow()
     levels = np.zeros(1 << SLOT_BITS, np.uint8)
     slots = top.column("code").to_numpy().view(np.uint64) >> np.uint64(64 - SLOT_BITS)
-    np.maximum.at(levels, slots, np.log2(top.column("n").to_numpy() + 1.0).astype(np.uint8))
+    np.maximum.at(levels, slots, top.column("level").to_numpy().astype(np.uint8))
     return levels
 
 
