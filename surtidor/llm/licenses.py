@@ -7,6 +7,10 @@ licence of the licence file in its nearest ancestor directory.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ TEMPLATES = (
 )
 #: A passage is compared if one of these begins a word in it; every template has one.
 SIGNAL = r"(?i)\b(?:licen[sc]|permission|redistribut)"
+#: Lower-case words; a version number or a hyphened name is one word.
+WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: Least cosine of a passage and a template.
 COSINE = 0.7
 #: Names of files that hold the licence of their directory.
@@ -37,8 +43,8 @@ LICENSE_FILE = r"(?i)^(?:licen[sc]e|copying|notice)(?:\.[a-z]+)?$"
 
 
 def words(text: Column) -> Column:
-    """Lower-case words; a version number or a hyphened name is one word."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+    """The words of a text in order, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def directory(path: Column) -> Column:
@@ -46,35 +52,58 @@ def directory(path: Column) -> Column:
     return F.when(path.contains("/"), F.regexp_replace(path, "/[^/]*$", "")).otherwise("")
 
 
-def template_vectors(files: DataFrame) -> DataFrame:
-    """``license, template, word, weight``: unit TF-IDF vectors, with ``idf`` of each word over all files."""
-    spark = files.sparkSession
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, license string, text string")
-    terms = known.select("template", "license", F.explode(words(F.col("text"))).alias("word")).groupBy("template", "license", "word").agg(F.count("*").alias("tf"))
-    vocabulary = F.array(*(F.lit(r[0]) for r in terms.select("word").distinct().orderBy("word").collect()))
+def template_vectors(files: DataFrame) -> tuple[DataFrame, dict[str, float], float]:
+    """Templates with unit TF-IDF vectors, the weight of each of their words over all files, and that of other words.
+
+    The table has ``license``, ``size`` in words, ``signals`` (places of signal words) and ``weights``.
+    """
+    texts = [(name, re.findall(WORD, text.lower())) for name, text in TEMPLATES]
+    vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, text in texts for w in text})))
     own = F.array_intersect(F.split(F.lower("text"), r"[^a-z0-9.-]+"), vocabulary)
-    seen = files.select(F.explode(own).alias("word")).groupBy("word").agg(F.count("*").alias("df"))
-    idf = F.log((F.lit(files.count()) + 2) / (F.coalesce("df", F.lit(0)) + 1))
-    weighed = terms.join(seen, "word", "left").withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return stored(weighed.join(norms, "template").select("template", "license", "word", "idf", (F.col("weight") / F.col("norm")).alias("weight")))
+    seen = dict(files.select(F.explode(own).alias("word")).groupBy("word").agg(F.count("*")).collect())
+    n = files.count()
+    # at least 1, so that a notice in every file still weighs something
+    idf = {w: 1 + math.log((n + 2) / (seen.get(w, 0) + 1)) for _, text in texts for w in text}
+    rows = []
+    for name, text in texts:
+        weights = {w: tf * idf[w] for w, tf in Counter(text).items()}
+        norm = math.hypot(*weights.values())
+        signals = [i for i, w in enumerate(text) if re.search(SIGNAL, w)]
+        rows.append((name, len(text), signals, {w: x / norm for w, x in weights.items()}))
+    table = files.sparkSession.createDataFrame(rows, "license string, size int, signals array<int>, weights map<string, double>")
+    return table, idf, sum(idf.values()) / len(idf)
 
 
 def own_licenses(files: DataFrame) -> DataFrame:
-    """``path, license, score``: the best template of each file that has a passage close to one."""
-    templates = template_vectors(files)
-    common = templates.agg(F.avg("idf")).first()[0] or 0.0
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SIGNAL))
-    passages = files.filter(F.col("text").rlike(SIGNAL)).select("path", lines.alias("lines"))
-    # single lines, and all of them together for a notice that runs over several
-    passages = passages.select("path", F.posexplode(F.array_distinct(F.concat("lines", F.array(F.array_join("lines", " "))))).alias("passage", "text"))
-    terms = passages.select("path", "passage", F.explode(words(F.col("text"))).alias("word")).groupBy("path", "passage", "word").agg(F.count("*").alias("tf"))
-    idf = templates.select("word", "idf").distinct()
-    terms = stored(terms.join(F.broadcast(idf), "word", "left").withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(common))))
-    norms = terms.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    matched = terms.join(F.broadcast(templates.select("template", "license", "word", F.col("weight").alias("known"))), "word")
-    scores = matched.groupBy("path", "passage", "template", "license").agg(F.sum(F.col("weight") * F.col("known")).alias("dot"))
-    scores = scores.join(norms, ["path", "passage"]).withColumn("score", F.col("dot") / F.col("norm")).filter(F.col("score") >= COSINE)
+    """``path, license, score``: the best template of each file that has a passage close to one.
+
+    Passages are as long as the template and lie so that one of its signal words meets one of
+    the text, whatever the line breaks and the words around.
+    """
+    templates, idf, common = template_vectors(files)
+    longest = max(len(re.findall(WORD, text.lower())) for _, text in TEMPLATES)
+    worth = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
+    spots = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(SIGNAL), i + 1)), lambda i: i.isNotNull())
+    found = files.filter(F.col("text").rlike(SIGNAL)).select("path", words(F.col("text")).alias("words"))
+    found = found.select("path", "words", F.explode(spots).alias("spot")).withColumn("first", F.greatest(F.lit(1), F.col("spot") - longest + 1))
+    around = F.slice("words", F.col("first"), F.lit(2 * longest))
+    found = found.select("path", around.alias("around"), (F.col("spot") - F.col("first")).alias("spot"))
+    # a cosine is at most the length of the template's vector over the words that both have
+    shared = F.aggregate(F.array_intersect(F.map_keys("weights"), "around"), F.lit(0.0), lambda s, w: s + F.col("weights")[w] ** 2)
+    near = found.join(F.broadcast(templates), shared >= COSINE**2)
+    near = near.select("path", "license", "weights", "around", "size", F.explode(F.transform("signals", lambda i: F.col("spot") - i)).alias("start"))
+    window = F.slice("around", F.greatest("start", F.lit(0)) + 1, F.col("size") + F.least("start", F.lit(0)))
+    near = near.select("path", "license", "weights", window.alias("window"))
+
+    def weight(word: Column) -> Column:
+        return F.coalesce(worth[word], F.lit(common))
+
+    def times(word: Column) -> Column:
+        return F.size("window") - F.size(F.array_remove("window", word))
+
+    dot = F.aggregate("window", F.lit(0.0), lambda s, w: s + weight(w) * F.coalesce(F.col("weights")[w], F.lit(0.0)))
+    norm = F.sqrt(F.aggregate("window", F.lit(0.0), lambda s, w: s + weight(w) ** 2 * times(w)))
+    scores = near.select("path", "license", (dot / norm).alias("score")).filter(F.col("score") >= COSINE)
     best = F.max(F.struct("score", "license")).alias("best")
     return scores.groupBy("path").agg(best).select("path", "best.license", "best.score")
 

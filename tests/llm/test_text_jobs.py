@@ -141,3 +141,24 @@ def test_licenses_are_found_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.c", "int x;"), ("a/b/y.c", f"code\n{notice}\nmore words here"), ("c/z.c", None), ("LICENSE2", ""), (None, notice)]
     got = {r.path: (r.license, r.found_in) for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.c": ("MIT", "a/LICENSE"), "a/b/y.c": ("Apache-2.0", "a/b/y.c"), "c/z.c": (None, None), "LICENSE2": (None, None), None: (None, None)}
+
+
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+
+
+def test_wrapped_licenses_and_notices_within_paragraphs_are_found(spark):
+    prose = " ".join(invented(3, 40))
+    apache = "# Licensed under the Apache License, Version 2.0 (the\n# License); you may not use this file except in\n# compliance with the License.\n"
+    texts = {"a/LICENSE": MIT_TEXT, "a/x.c": "int x;", "b.txt": f"{prose} Released under the MIT License. {prose}", "c.py": apache, "d.txt": f"{prose} you need permission {prose}"}
+    rows = licenses.file_licenses(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {"a/LICENSE": "MIT", "a/x.c": "MIT", "b.txt": "MIT", "c.py": "Apache-2.0", "d.txt": None}
