@@ -162,3 +162,44 @@ def test_wrapped_licenses_and_notices_within_paragraphs_are_found(spark):
     texts = {"a/LICENSE": MIT_TEXT, "a/x.c": "int x;", "b.txt": f"{prose} Released under the MIT License. {prose}", "c.py": apache, "d.txt": f"{prose} you need permission {prose}"}
     rows = licenses.file_licenses(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()
     assert {r.path: r.license for r in rows} == {"a/LICENSE": "MIT", "a/x.c": "MIT", "b.txt": "MIT", "c.py": "Apache-2.0", "d.txt": None}
+
+
+def test_related_licenses_are_told_apart(spark):
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+    clause = """3. Neither the name of Example Inc. nor the names of its contributors may be
+used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    texts = [
+        ("AGPL-3.0", gnu.format("Affero General", "3")),
+        ("LGPL-3.0", gnu.format("Lesser General", "3")),
+        ("LGPL-2.1", gnu.format("Lesser General", "2.1")),
+        ("GPL-3.0", gnu.format("General", "3")),
+        ("GPL-2.0", gnu.format("General", "2")),
+        ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+        ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nincorporates version 3 of the GNU General Public License"),
+        ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", bsd + clause),
+        ("ISC", isc),
+        ("MIT", MIT_TEXT),
+        ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n"),
+        ("EPL-2.0", "made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0/"),
+        (None, "Released under the Example License."),
+    ]
+    rows = [(f"{i}/x", text) for i, (_, text) in enumerate(texts)]
+    got = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{i}/x": name for i, (name, _) in enumerate(texts)}
