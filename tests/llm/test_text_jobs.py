@@ -136,6 +136,36 @@ def test_sampled_pieces_decode_and_differ(spark):
     assert len({tuple(r.pieces) for r in rows if r.doc_id == 0}) == 3
 
 
+def test_all_segmentations_of_a_word_can_be_drawn():
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = {p for p in vocabulary.pieces if p}
+
+    def ways(text: str) -> int:
+        return 1 if not text else sum(ways(text[n:]) for n in range(1, len(text) + 1) if n == 1 or text[:n] in known)
+
+    texts = ["Pittsburgh", "of", "the", "a b", "information", "", "\U0001f701"]
+    found = pieces.sampled(texts, np.arange(len(texts)), vocabulary, 600)
+    for text, samples in zip(texts, found, strict=True):
+        first, *more = ("▁" + text).replace(" ", " ▁").split(" ")
+        total = ways(first) * (ways(more[0]) if more else 1)
+        assert len(samples) == len({tuple(s[0]) for s in samples}) == min(total, 600)
+        if total <= 600:
+            masses = np.exp([s[1] for s in samples])
+            assert masses.sum() == pytest.approx(1)
+
+
+def test_pieces_cross_any_place_of_a_long_run():
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "information" * 300
+    inside = {at for at in range(32, len(text), 32) if at % len("information") != 1}  # the first piece begins with a space
+    crossed = set()
+    for ids, log_prob, _ in (s for samples in pieces.sampled([text] * 40, np.arange(40), vocabulary, 2) for s in samples):
+        assert pieces.decoded(ids, vocabulary) == text and np.isfinite(log_prob)
+        ends = set(np.cumsum([len(vocabulary.pieces[i]) for i in ids]).tolist())
+        crossed |= inside - ends
+    assert crossed == inside
+
+
 def test_licenses_are_found_and_inherited(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.c", "int x;"), ("a/b/y.c", f"code\n{notice}\nmore words here"), ("c/z.c", None), ("LICENSE2", ""), (None, notice)]
