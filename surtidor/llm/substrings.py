@@ -1,7 +1,7 @@
 """Removing every passage of a given length that stands more than once in a corpus.
 
-This sorts the corpus's windows (all strings of the given length) into buckets by the method
-of bucket-pointer refinement, without ever holding a suffix array. The first buckets are those of
+This sorts the corpus's windows (all strings of the given length) into buckets by hashes of ever
+longer q-grams, without ever holding a suffix array. The first buckets are those of
 one q-gram per window, the one with the smallest hash; neighbouring windows mostly share it and
 travel as one run. Each later step splits the buckets that are still open by longer q-grams of the
 same windows. A run whose whole text stands elsewhere is settled at once, a bucket with a single
