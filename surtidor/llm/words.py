@@ -117,6 +117,26 @@ def word_codes(
     return np.concatenate(codes), np.searchsorted(np.concatenate(firsts), offsets)
 
 
+def marked(characters: bytes) -> np.ndarray:
+    """For each byte whether it is one of ``characters``."""
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
+    return table
+
+
+def spans(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all rows start and end."""
+    inside = ~marked(separators)[data]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    rows = offsets[1:-1]
+    rows = rows[(rows > 0) & (rows < len(data))]
+    starts[rows] = inside[rows]
+    ends[rows - 1] = inside[rows - 1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
 def shingle_codes(codes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all runs of ``width`` words within a row, and the row of each.
 
