@@ -14,9 +14,10 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from surtidor.llm.storage import stored
 from surtidor.llm.words import slices
 
 SLICE = 8 << 20
+#: Units encoded at once.
+BLOCK = 1 << 15
 UNIT_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SPACE = "▁"
 
@@ -87,13 +90,21 @@ class Encoders:
         a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
         b = self.b.encode([u[1:] for u in units], num_threads=1)
         exact = np.ones(len(units), bool)
-        for i, unit in enumerate(units):
-            raw = unit.encode("utf-8", "surrogatepass")
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != raw or b"".join(map(self.b_bytes.__getitem__, b[i])) != raw:
-                a[i], b[i], exact[i] = [], [], False
+        if any(spelt(chain.from_iterable(ids), table) != raw_bytes("".join(units)) for ids, table in ((a, self.a_bytes), (b, self.b_bytes))):
+            for i, unit in enumerate(units):
+                if spelt(a[i], self.a_bytes) != raw_bytes(unit) or spelt(b[i], self.b_bytes) != raw_bytes(unit):
+                    a[i], b[i], exact[i] = [], [], False
         return a, b, exact
 
 
+def raw_bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
+
+
+def spelt(ids: Iterable[int], table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids))
+
+
 @dataclass
 class Alignment:
     """Tokens of many units in order of groups, those of A first in each, and the links between both sides."""
@@ -109,7 +120,7 @@ class Alignment:
 
 def align(a: list[list[int]], b: list[list[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
     """Coalesce the byte intervals of both sides' tokens into groups and link those that overlap."""
-    ids = [np.fromiter((i for unit in side for i in unit), np.int64) for side in (a, b)]
+    ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b)]
     sizes = [a_sizes[ids[0]], b_sizes[ids[1]]]
     unit = np.concatenate([np.repeat(np.arange(len(side)), [len(u) for u in side]) for side in (a, b)]).astype(np.int64)
     ends = np.concatenate([np.cumsum(s) for s in sizes])
@@ -142,9 +153,35 @@ def spelt_groups(found: Alignment, count: int) -> list[str]:
 
 def unit_lists(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
     """The distinct units of some texts, and their numbers in each text."""
-    known: dict[str, int] = {}
-    rows = [np.array([known.setdefault(u, len(known)) for u in UNIT_START.split(" " + text)] if text else [], np.int64) for text in texts]
-    return list(known), rows
+    parts = [UNIT_START.split(" " + text) if text else [] for text in texts]
+    known = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+    return list(known), [np.fromiter(map(known.__getitem__, row), np.int64, len(row)) for row in parts]
+
+
+@dataclass
+class Units:
+    """What is known about each distinct unit of a slice."""
+
+    exact: np.ndarray
+    numbers: np.ndarray
+    groups: list[str]
+    link_a: np.ndarray
+    link_b: np.ndarray
+
+
+def aligned_units(units: list[str], encoders: Encoders) -> Units:
+    """Align units block by block: numbers of tokens, groups and links, groups as text, and the links in order of units."""
+    exact, numbers, groups, links = [np.ones(0, bool)], [np.zeros((4, 0), np.int64)], [], [np.zeros((2, 0), np.int64)]
+    for begin in range(0, len(units), BLOCK):
+        a, b, same = encoders.encode(units[begin : begin + BLOCK])
+        found, n = align(a, b, encoders.a_sizes, encoders.b_sizes), len(a)
+        first = np.append(True, found.group[1:] != found.group[:-1])[: len(found.group)]
+        owners = (found.unit[found.side == 0], found.unit[found.side == 1], found.unit[first], found.link_unit)
+        exact.append(same)
+        numbers.append(np.stack([np.bincount(owner, minlength=n) for owner in owners]))
+        groups += spelt_groups(found, n)
+        links.append(np.stack([found.link_a, found.link_b]))
+    return Units(np.concatenate(exact), np.concatenate(numbers, axis=1), groups, *np.concatenate(links, axis=1))
 
 
 def aligned_slices(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBatch]:
@@ -152,16 +189,11 @@ def aligned_slices(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.Reco
     encoders, number, partition = Encoders(files.value), 0, TaskContext.get().partitionId()
     for part in slices(batches, "text", SLICE):
         units, rows = unit_lists(part.column("text").to_pylist())
-        a, b, exact = encoders.encode(units)
-        rows = [row if exact[row].all() else row[:0] for row in rows]
-        found = align(a, b, encoders.a_sizes, encoders.b_sizes)
-        groups, n = spelt_groups(found, len(units)), len(units)
-        per_unit = np.stack([
-            np.bincount(found.unit[found.side == 0], minlength=n), np.bincount(found.unit[found.side == 1], minlength=n),
-            np.bincount(found.unit[np.append(True, found.group[1:] != found.group[:-1])[: len(found.group)]], minlength=n), np.bincount(found.link_unit, minlength=n),
-        ])
+        found = aligned_units(units, encoders)
+        per_unit = found.numbers
+        rows = [row if found.exact[row].all() else row[:0] for row in rows]
         numbers = np.array([per_unit[:, row].sum(axis=1) for row in rows], np.int64).reshape(-1, 4)
-        digests = [hashlib.sha256(";".join(map(groups.__getitem__, row.tolist())).encode()).hexdigest() if len(row) else "" for row in rows]
+        digests = [hashlib.sha256(";".join(map(found.groups.__getitem__, row.tolist())).encode()).hexdigest() if len(row) else "" for row in rows]
         pairs, link = np.unique((found.link_a << 32) | found.link_b, return_inverse=True)
         per_row, used, times = uses(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.zeros(0, np.int64), *rows]), len(rows))
         begins, size = np.append(0, np.cumsum(per_unit[3]))[used], per_unit[3][used]
@@ -225,9 +257,9 @@ def grouped_batches(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.Rec
     encoders = Encoders(files.value)
     for part in slices(batches, "text", SLICE):
         units, rows = unit_lists(part.column("text").to_pylist())
-        a, b, exact = encoders.encode(units)
-        groups = [[tuple([int(i) for i in side.split(",")] for side in g.split("|")) for g in unit.split(";") if g] for unit in spelt_groups(align(a, b, encoders.a_sizes, encoders.b_sizes), len(units))]
-        found = [[{"a": g[0], "b": g[1]} for u in row.tolist() for g in groups[u]] if exact[row].all() else [] for row in rows]
+        known = aligned_units(units, encoders)
+        groups = [[tuple([int(i) for i in side.split(",")] for side in g.split("|")) for g in unit.split(";") if g] for unit in known.groups]
+        found = [[{"a": g[0], "b": g[1]} for u in row.tolist() for g in groups[u]] if known.exact[row].all() else [] for row in rows]
         names = [n for n in part.schema.names if n != "groups"]
         yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(found, pa.list_(pa.struct({"a": pa.list_(pa.int32()), "b": pa.list_(pa.int32())})))], [*names, "groups"])
 
