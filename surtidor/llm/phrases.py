@@ -28,7 +28,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 LEAST, COVERED = 30, 80
 #: Phrases returned for each language.
 BEST = 2000
-SLICE = 16 << 20
+SLICE = 8 << 20
 #: Bits in each table of words or pairs that may be frequent (16 MB at any corpus size).
 TABLE_BITS = 27
 #: Words of the corpus for each range of automata, on average.
