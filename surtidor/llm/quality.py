@@ -101,7 +101,9 @@ def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, bounds = word_codes(data, offsets, fold_case=False)
             starts, ends = spans(data, offsets, WHITE_SPACE)
             found = measures(data, offsets, codes, bounds, starts)
-            _, first, word = np.unique(codes, return_index=True, return_inverse=True)
+            _, first, word, often = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-often)  # common words come first: small numbers compress best
+            first, word = first[order], np.argsort(order)[word]
             per_row, used, times = uses(np.repeat(np.arange(rows.num_rows), np.diff(bounds)), word, rows.num_rows)
             lengths = ends[first] - starts[first] + 2
             at = np.cumsum(lengths) - lengths
