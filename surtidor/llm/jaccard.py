@@ -32,8 +32,8 @@ from surtidor.llm.words import shingle_codes, slices, text_buffer, word_codes
 WIDTH, PERCENT = 5, 80
 #: Shingles that are put last for being frequent, at most; the table of them is broadcast (16 MB at any corpus size).
 FREQUENT, SLOT_BITS = 1 << 20, 24
-#: Documents in a group, at most on average; two groups are in memory at once.
-GROUP_SIZE = 2000
+#: Shingles in a group, at most on average; two groups are in memory at once.
+GROUP_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -92,22 +92,25 @@ def describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels
         yield pa.RecordBatch.from_arrays([*columns, pa.array(leading, pa.list_(pa.int64()))], ["doc_id", "text_key", "n", "key", "leading"])
 
 
-def meeting_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each text as bytes, once for every meeting of groups that it takes part in."""
+def meeting_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text, compressed, once for every meeting of groups that it takes part in."""
     for part in slices(batches, "text"):
         meetings = part.column("meetings")
         rows = np.repeat(np.arange(len(meetings)), np.diff(meetings.offsets.to_numpy()))
-        sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
-        columns = [*meetings.flatten().flatten(), *(c.take(pa.array(rows)) for c in (part.column("key"), part.column("copies"), sets))]
-        yield pa.RecordBatch.from_arrays(columns, ["left", "right", "side", "key", "copies", "codes"])
+        raw = part.column("text").cast(pa.large_binary())
+        texts = pa.array([len(t.as_buffer()).to_bytes(8, "little") + pa.compress(t.as_buffer(), "zstd", asbytes=True) for t in raw], pa.binary())
+        columns = [*meetings.flatten().flatten(), *(c.take(pa.array(rows)) for c in (part.column("key"), part.column("copies"), texts))]
+        yield pa.RecordBatch.from_arrays(columns, ["left", "right", "side", "key", "copies", "text"])
 
 
-def open_groups(table: pa.Table, percent: int) -> pa.Table:
+def open_groups(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links between the documents of two groups (or within one), as edges and as counts per document."""
     same = table.column("left")[0].as_py() == table.column("right")[0].as_py()
     table = table.take(np.unique(table.column("key").to_numpy(), return_index=True)[1])  # repeated rows come repeatedly
     keys, copies = table.column("key").to_numpy(), table.column("copies").to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("codes")]
+    texts = (t.as_py() for t in table.column("text"))
+    texts = pa.array([pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True) for t in texts], pa.large_binary())
+    sets = list(shingle_sets(texts, width))
     sizes = np.array([len(s) for s in sets])
     first = np.flatnonzero(table.column("side").to_numpy() == 0)
     members = first if same else np.flatnonzero(table.column("side").to_numpy() == 1)
@@ -177,10 +180,11 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     shared = postings.select("key", "n", "code", F.explode(F.array(step, step + 1)).alias("step")).select("key", "n", F.xxhash64("code", "step").alias("code"))
     leaders = shared.groupBy("code").agg(F.min("key").alias("leader"), F.max("key").alias("last")).filter("leader <> last")
     shared = stored(shared.join(leaders.select("code", "leader"), "code"))
-    groups = shared.groupBy("key").agg(F.min("leader").alias("leader"))
-    sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
+    groups = shared.groupBy("key").agg(F.min("leader").alias("leader"), F.first("n").alias("n"))
+    sizes = groups.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
     members = stored(
-        groups.join(sizes, "leader")
+        groups.drop("n")
+        .join(sizes, "leader")
         .select("key", F.xxhash64("leader", F.expr("pmod(xxhash64(key), parts)")).alias("group"))
         .join(classes, "key")
     )
@@ -194,18 +198,16 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         .selectExpr("key", "least(group, other) as left", "greatest(group, other) as right", "int(group > other) as side")
         .unionByName(members.selectExpr("key", "group as left", "group as right", "0 as side"))
     )
-    # the sets are made anew from one text each, so they travel only to where they meet
+    # one text of each set travels to where its group meets others: texts compress, shingle codes don't
     meetings = sides.groupBy("key").agg(F.collect_list(F.struct("left", "right", "side")).alias("meetings"))
     wanted = stored(meetings.join(members, "key").select("key", "copies", "meetings", F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("text_key")))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("one_id")))
-    sets = texts.select("text", "key", "copies", "meetings").mapInArrow(
-        partial(meeting_sets, width=width), "left long, right long, side int, key long, copies long, codes binary"
-    )
+    sent = texts.select("text", "key", "copies", "meetings").mapInArrow(meeting_texts, "left long, right long, side int, key long, copies long, text binary")
 
     def opened(table: pa.Table) -> pa.Table:
-        return open_groups(table, percent)
+        return open_groups(table, width, percent)
 
-    found = stored(sets.groupBy("left", "right").applyInArrow(opened, "a long, b long, links long"))
+    found = stored(sent.groupBy("left", "right").applyInArrow(opened, "a long, b long, links long"))
 
     roots = components(found.filter("b is not null").select("a", "b"))
     links = found.filter("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
