@@ -9,6 +9,7 @@ words share a code with a chance of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,6 +65,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks, and the next stage may need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``size`` bytes of text or a single row."""
     for batch in batches:
@@ -74,6 +83,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             end = max(begin + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+    return_memory()
 
 
 def word_codes(
