@@ -28,8 +28,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LEAST_VALUE, LEAST_ACCESS, LEAST_HEX, LEAST_RANDOM = 12, 18, 16, 16
 HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 TOKEN = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
-#: Texts whose words teach the model of ordinary strings, at most, and random strings for the other model.
-SAMPLE, RANDOM_STRINGS = 2000, 20000
+MARKS = np.isin(np.arange(256), list(b"+/_=-"))
+#: Letters count the same in either case, so that names in camel case stay ordinary.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] = FOLDED[97:123]
+#: Generated strings that the model of random strings starts from, and steps per unit in which mean ratios are counted.
+RANDOM_STRINGS, STEPS = 20000, 50
 ALPHABETS = (b"0123456789abcdef", b"0123456789ABCDEF", b"abcdefghijklmnopqrstuvwxyz0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -56,43 +60,86 @@ def runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, least: int)
     return starts[long], ends[long]
 
 
-def transitions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Smoothed log-probabilities of the next byte given the one before, over the given runs."""
+def pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often each byte follows each other one within the given runs."""
     at = np.repeat(starts - np.cumsum(ends - starts - 1) + ends - starts - 1, ends - starts - 1)
     at = at + np.arange(len(at))
-    counts = np.bincount(data[at].astype(np.int64) * 256 + data[at + 1], minlength=65536).reshape(256, 256) + 0.5 * TOKEN
+    folded = FOLDED[data]
+    return np.bincount(folded[at].astype(np.int64) * 256 + folded[at + 1], minlength=65536)
+
+
+def log_chances(counts: np.ndarray) -> np.ndarray:
+    """Smoothed log-probabilities of the next byte given the one before."""
+    counts = counts.reshape(256, 256) + 0.5 * TOKEN
     return np.log(counts + 1e-9) - np.log(counts.sum(axis=1, keepdims=True) + 1e-9)
 
 
 def mean_ratios(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ratio: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(data) + 1)
-    np.cumsum(ratio[data[:-1], data[1:]], out=sums[1 : len(data)])
+    sums, folded = np.zeros(len(data) + 1), FOLDED[data]
+    np.cumsum(ratio[folded[:-1], folded[1:]], out=sums[1 : len(data)])
     return (sums[ends - 1] - sums[starts]) / np.maximum(ends - starts - 1, 1)
 
 
-def fit_random_strings(docs: DataFrame, sample: int = SAMPLE, seed: int = 11) -> RandomStrings:
-    """Train both models: on generated random strings, and on words of at most ``sample`` texts.
+def labelled_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text bytes, and begin, end and label of its runs: 1 for access ids and hex strings, 0 for ordinary words.
+
+    Runs with many digits that are neither are left out: they may be numbers, ids or secrets.
+    """
+    data, offsets = text_buffer(texts)
+    starts, ends = runs(data, offsets, TOKEN, 4)
+    digits, hexes = (np.append(0, np.cumsum(marks)) for marks in ((data >= 48) & (data <= 57), HEX[data]))
+    size, plain = ends - starts, (digits[ends] - digits[starts]) * 4 <= ends - starts
+    secret = ((hexes[ends] - hexes[starts] == size) & (size >= LEAST_HEX) & ~plain) | np.array([data[a : a + 4].tobytes() == b"AKIA" for a in starts], bool) & (size >= LEAST_ACCESS)
+    return data, starts[plain | secret], ends[plain | secret], secret[plain | secret]
+
+
+def counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "text"):
+        data, starts, ends, secret = labelled_runs(part.column("text"))
+        for label in (0, 1):
+            counts = pairs(data, starts[secret == label], ends[secret == label])
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), label)), pa.array(seen), pa.array(counts[seen])], ["label", "thing", "n"])
+
+
+def counted_ratios(batches: Iterator[pa.RecordBatch], ratio) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "text"):
+        data, starts, ends, secret = labelled_runs(part.column("text"))
+        long = ~secret & (ends - starts >= LEAST_RANDOM)
+        means = mean_ratios(data, starts[long], ends[long], ratio.value) if long.any() else np.zeros(0)
+        steps, counts = np.unique(np.ceil(means * STEPS).astype(np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(steps), np.int64)), pa.array(steps), pa.array(counts)], ["label", "thing", "n"])
 
-    The texts are those with the smallest hashes of their doc_id. Known kinds of secrets in them are
-    no ordinary words. The threshold lies midway between nearly all of either side.
+
+def fit_random_strings(docs: DataFrame, seed: int = 11) -> RandomStrings:
+    """Train both models on labelled strings of all documents: words are ordinary, known kinds of keys are random.
+
+    Generated strings join the random ones, so that a corpus without keys has a model too. Spark adds up counts of pairs of
+    neighbouring bytes, a table of fixed size. The threshold lies midway between nearly all ordinary and nearly all generated strings.
     """
     rng = np.random.default_rng(seed)
     made = [rng.choice(np.frombuffer(a, np.uint8), (RANDOM_STRINGS // len(ALPHABETS), 32)) for a in ALPHABETS]
     random = np.concatenate(made).ravel()
-    random_starts = np.arange(0, len(random), 32)
-    hashed = F.xxhash64("doc_id")
-    last = docs.select(hashed.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    texts = docs.filter(hashed <= F.lit(last)).select("text").limit(sample).toArrow().column("text") if last is not None else pa.array([], pa.string())
-    data, offsets = text_buffer(texts)
-    starts, ends = runs(data, offsets, TOKEN, 4)
-    digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-    plain = digits[ends] - digits[starts] <= (ends - starts) // 4  # the rest are numbers, ids and secrets
-    starts, ends = starts[plain], ends[plain]
-    ratio = (transitions(random, random_starts, random_starts + 32) - transitions(data, starts, ends)).astype(np.float32)
-    high = mean_ratios(random, random_starts, random_starts + 32, ratio)
-    long = ends - starts >= LEAST_RANDOM
-    low = mean_ratios(data, starts[long], ends[long], ratio) if long.any() else np.zeros(1)
-    return RandomStrings(ratio, float(np.quantile(high, 0.01) + np.quantile(low, 0.999)) / 2)
+    begins = np.arange(0, len(random), 32)
+
+    def added_up(counts: DataFrame) -> tuple[np.ndarray, ...]:
+        table = counts.groupBy("label", "thing").agg(F.sum("n").alias("n")).toArrow()
+        return tuple(table.column(name).to_numpy() for name in ("label", "thing", "n"))
+
+    schema, texts = "label long, thing long, n long", docs.select("text")
+    label, pair, n = added_up(texts.mapInArrow(counted_pairs, schema))
+    seen = np.zeros((2, 65536))
+    seen[label, pair] = n
+    generated = pairs(random, begins, begins + 32)
+    if seen[1].any():  # generated and known keys weigh the same
+        generated = generated / generated.sum() + seen[1] / seen[1].sum()
+        generated *= seen[1].sum() + len(random)
+    ratio = (log_chances(generated) - log_chances(seen[0])).astype(np.float32)
+    ratio[MARKS], ratio[:, MARKS] = 0, 0  # paths and names with hyphens are as ordinary as their words
+    _, step, n = added_up(texts.mapInArrow(partial(counted_ratios, ratio=docs.sparkSession.sparkContext.broadcast(ratio)), schema))
+    order = np.argsort(step)
+    low = step[order][np.searchsorted(np.cumsum(n[order]), 0.999 * n.sum())] / STEPS if len(n) else 0.0
+    return RandomStrings(ratio, float(np.quantile(mean_ratios(random, begins, begins + 32, ratio), 0.01) + low) / 2)
 
 
 def found(texts: pa.Array, model: RandomStrings) -> list[list[dict]]:

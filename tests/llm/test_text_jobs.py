@@ -104,6 +104,23 @@ def test_random_strings_stand_out(spark):
     assert kinds == [["random"]]
 
 
+def test_made_up_keys_are_found_and_ordinary_strings_left_alone(spark):
+    """All keys are invented for this test."""
+    prose = "the account of the user in the data base is read by the controller and the information factory for the deployment " * 30
+    model = secrets.fit_random_strings(frame(spark, [prose, prose + " and connection factory manager article how to cook", "0123456789abcdef77"]))
+    keys = ["x7Gh2kLq9ZpT4vBn8WmR", "zzp_16C7e42F292c6912E7710c838347Ae178B4a", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "QmFzZTY0IGVuY29kZWQgc3RyaW5n", "5xKq0vJw3RtY8uZcB1nM6pLs"]
+    ordinary = ["getUserAccountInformationFromDatabase", "https://www.example.com/articles/2024/05/17/how-to-cook", "src/main/data/connection/UserFactory", "deployment-controller-manager-account"]
+    assert [len(own) for own in secrets.found(pa.array(keys), model)] == [1] * len(keys)
+    assert secrets.found(pa.array(ordinary), model) == [[]] * len(ordinary)
+
+
+def test_groups_split_by_size_find_the_same_links(spark, monkeypatch):
+    texts = [" ".join([*invented(6, 100)[: 100 - k % 7], f"x{k}"]) for k in range(60)]
+    whole = sorted(jaccard.similar_documents(frame(spark, texts)).collect())
+    monkeypatch.setattr(jaccard, "GROUP_SHINGLES", 500)
+    assert sorted(jaccard.similar_documents(frame(spark, texts)).collect()) == whole
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = ["é a.b@c.de%f@g.hi x@y", "10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 555-0100 +12", None, "", "+" * 50 + "1" * 5000]
     got = {}
