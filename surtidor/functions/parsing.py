@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent ('22.49', '-1', '2.31e1').
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # An optional sign and digits, optionally followed by '.' and digits ('01234', '44100.0').
-LENIENT_INT_PATTERN = r"^([+-]?\d+)(\.\d+)?$"
+LENIENT_INT_PATTERN = r"^([+-]?\d+)(\.\d+)?\z"
 # Day-first report dates with a four-digit year ('5/3/2016', '05/03/2016').
-DAY_FIRST_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+DAY_FIRST_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # ISO dates ('2016-03-05').
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

@@ -235,6 +235,22 @@ def price_dispersion_by_city(current: DataFrame, enriched: DataFrame) -> DataFra
     return kept.select("state", "city", "product", "n_stations", "avg_price", (F.col("_sd") / F.col("avg_price")).alias("cv"), "price_range")
 
 
+def station_daily_mart(series: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Each row of a gap-free price series with its city and its standing in that city's market of the day.
+
+    Stations without a city belong to no market; each is kept apart, so that they never gather in one task.
+    """
+    known = series.join(enriched.select("place_id", "state", "city"), "place_id", "left")
+    placed = F.col("state").isNotNull() & F.col("city").isNotNull()
+    market = Window.partitionBy("state", "city", "product", "day", F.when(~placed, F.col("place_id")))
+    return known.select(
+        *("place_id", "product", "day", "price", "filled", "state", "city"),
+        F.when(placed, F.count("*").over(market)).alias("market_stations"),
+        F.when(placed, F.avg("price").over(market)).alias("market_average"),
+        F.when(placed, F.rank().over(market.orderBy("price"))).cast("long").alias("price_rank"),
+    )
+
+
 # --- reference SQL (DuckDB) for tests ------------------------------------------------------
 
 _CUR_STATE = f"SELECT c.*, e.state, e.city, e.date_entry FROM ({_q.CURRENT_PRICES}) c LEFT JOIN ({_q.ENRICHED_STATIONS}) e USING (place_id)"
@@ -358,3 +374,14 @@ SELECT state, city, product, count(*) AS n_stations, avg(price) AS avg_price,
 FROM ({_CUR_STATE}) WHERE state IS NOT NULL AND city IS NOT NULL
 GROUP BY state, city, product HAVING count(*) >= 2
 """
+
+STATION_DAILY_MART_SQL = f"""
+WITH r AS (
+  SELECT g.*, e.state, e.city FROM ({PRICE_GAP_FILL_SQL}) g LEFT JOIN (SELECT place_id, state, city FROM ({_q.ENRICHED_STATIONS})) e USING (place_id)
+)
+SELECT place_id, product, day, price, filled, state, city,
+       CASE WHEN state IS NOT NULL AND city IS NOT NULL THEN count(*) OVER m END AS market_stations,
+       CASE WHEN state IS NOT NULL AND city IS NOT NULL THEN avg(price) OVER m END AS market_average,
+       CASE WHEN state IS NOT NULL AND city IS NOT NULL THEN rank() OVER (PARTITION BY state, city, product, day ORDER BY price) END AS price_rank
+FROM r WINDOW m AS (PARTITION BY state, city, product, day)
+"""

@@ -53,9 +53,10 @@ def build_prices(price_records: DataFrame) -> DataFrame:
     return type_price_quotes(quotes.select("fetch_id", "place_id", F.col("g._type").alias("type_product"), F.col("g._VALUE").alias("price_text")))
 
 
-def type_price_quotes(quotes: DataFrame) -> DataFrame:
-    """Quotes ``(fetch_id, place_id, type_product, price_text)`` classified and in staged types."""
+def type_price_quotes(quotes: DataFrame, *keep: str) -> DataFrame:
+    """Quotes ``(fetch_id, place_id, type_product, price_text)`` classified and in staged types, after the columns ``keep``."""
     return quotes.select(
+        *keep,
         "fetch_id",
         to_int32(F.col("place_id")).alias("place_id"),
         classify_fuel(F.col("type_product")).alias("fuel_type"),
@@ -64,9 +65,10 @@ def type_price_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def build_places(station_records: DataFrame) -> DataFrame:
-    """One typed row per station record; nothing filtered, merged or trimmed."""
+def build_places(station_records: DataFrame, *keep: str) -> DataFrame:
+    """One typed row per station record, after the columns ``keep``; nothing filtered, merged or trimmed."""
     return station_records.select(
+        *keep,
         F.col("fetch_id"),
         to_int32(F.col("_place_id")).alias("place_id"),
         F.col("cre_id"),

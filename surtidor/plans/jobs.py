@@ -8,13 +8,15 @@ publish or persist something also take their output location from the session (s
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_models, prices, staging, stations
-from surtidor.plans import refresh
-from surtidor.sinks import specs, storage, versions, warehouse
-from surtidor.sources import landing, xml_feeds
+from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_audit, price_models, prices, staging, stations
+from surtidor.plans import dictionary, ingest, refresh
+from surtidor.sinks import releases, specs, storage, versions, warehouse
+from surtidor.sources import landing, report_pages, xml_feeds
 from surtidor.sources.tables import read_table
 
 
@@ -30,8 +32,9 @@ def _out(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def _staged_dataset(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    """Write a staged dataset as Parquet to a new folder below the shared one and read it back."""
-    return storage.write_run(df, "staged", storage.source_tag(folder), name)
+    """Write a staged dataset as Parquet, make it the current one of its name, and read it back."""
+    root = _out(spark, folder, "staged")
+    return releases.commit(spark, root, releases.write_dataset(df, root, name))[name]
 
 
 def build_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +335,11 @@ def price_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_gap_fill(_daily(spark, folder))
 
 
+def station_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices of every station with its standing in its city's market."""
+    return analytics.station_daily_mart(price_gap_fill(spark, folder), enrich_stations_with_permits(spark, folder))
+
+
 def product_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: correlation of daily average regular and premium prices."""
     return analytics.product_price_correlation(_daily(spark, folder), enrich_stations_with_permits(spark, folder))
@@ -422,6 +430,36 @@ def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return split.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
+# --- price audits --------------------------------------------------------------------------
+
+
+def repair_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote with misprints repaired; rejected ones are also a table of their own, with their original text.
+
+    The rows are written once, below ``outcome=usable`` or ``outcome=rejected``.
+    """
+    repaired = price_audit.repair_price_quotes(_t(spark, folder, "price_records"))
+    outcome = F.when(F.col("status") == "rejected", "rejected").otherwise("usable")
+    return storage.write_run(repaired.withColumn("outcome", outcome), "price_repairs", storage.source_tag(folder), partition_by=("outcome",)).drop("outcome")
+
+
+def price_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days prices last, per product."""
+    return price_audit.price_survival(_t(spark, folder, "price_records"))
+
+
+def reconcile_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices on which landed files and loaded records of the same downloads disagree."""
+    files = _t(spark, folder, "feed_files")
+    downloads = files.where(F.col("feed") == "prices").select("fetch_id")
+    return price_audit.reconcile_price_files(xml_feeds.parse_price_files(files), downloads, _t(spark, folder, "price_records"))
+
+
+def price_followers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose price changes nearby stations follow."""
+    return price_audit.price_followers(_t(spark, folder, "price_records"), _stations_now(spark, folder))
+
+
 # --- XML feed files ----------------------------------------------------------------------
 
 
@@ -457,6 +495,30 @@ def infer_xml_schema(spark: SparkSession, folder: str) -> DataFrame:
     return xml_feeds.infer_xml_schema(spark, _t(spark, folder, "feed_files"))
 
 
+def stage_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged prices and places from all landed XML files, committed as one; returns the prices."""
+    return ingest.stage_feed_files(spark, _t(spark, folder, "feed_files"), _out(spark, folder, "staged_files"))["prices"]
+
+
+# --- permit report files --------------------------------------------------------------------
+
+
+def pdf_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of every landed permit report, with the size of their content."""
+    pages = report_pages.report_pages(_t(spark, folder, "report_files"))
+    return pages.groupBy("file_id", "page_no").agg(F.sum(F.octet_length("stream")).alias("n_bytes"))
+
+
+def pdf_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of cell texts of the ruled table on each page of every landed permit report."""
+    return report_pages.report_tables(_t(spark, folder, "report_files"))
+
+
+def stage_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged permit rows from the bytes of all landed reports (written as Parquet)."""
+    return ingest.stage_report_files(spark, _t(spark, folder, "report_files"), _out(spark, folder, "staged_reports"))["places_details"]
+
+
 # --- publication, loads and landing --------------------------------------------------------
 
 
@@ -481,6 +543,13 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.outcomes_frame(spark, outcomes)
 
 
+def warehouse_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three tables into a new schema and describe every column: declared type, comment, and how it is filled."""
+    root, schema = _out(spark, folder, "dictionary"), f"{specs.WAREHOUSE_SCHEMA}_{uuid.uuid4().hex[:12]}"
+    tables = [_t(spark, folder, name) for name in ("fetch_attempts", "price_records", "station_records", "permit_rows")]
+    return dictionary.describe_warehouse(spark, refresh.refresh_all(spark, *tables, root, schema), root, schema)
+
+
 def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append new price downloads to the price history exactly once; returns the history."""
     return refresh.load_price_history(spark, _t(spark, folder, "price_records"), _out(spark, folder, "price_history"))
@@ -500,6 +569,11 @@ def land_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.land_files(_t(spark, folder, "feed_files"), _t(spark, folder, "fetch_attempts"), target)
 
 
+def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded answers to feed requests taken to staged data; one row per download with its outcome."""
+    return ingest.ingest_answers(spark, _t(spark, folder, "recorded_answers"), _out(spark, folder, "ingest"))
+
+
 def fetch_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Download every feed URL of the attempts log on the executors (status, body, error)."""
     manifest = landing.feed_manifest(_t(spark, folder, "fetch_attempts"))
