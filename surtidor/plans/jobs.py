@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surtidor.operators import analytics, constraints, crossfeed, fetch_log, geo, permits, price_audit, price_models, prices, staging, stations
-from surtidor.plans import dictionary, ingest, refresh
+from surtidor.plans import backfill, constraint_ledger as ledger, dictionary, ingest, refresh
 from surtidor.sinks import releases, specs, storage, versions, warehouse
 from surtidor.sources import landing, report_pages, xml_feeds
 from surtidor.sources.tables import read_table
@@ -222,6 +222,12 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def constraint_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Constraint violations per download; a run checks only what landed since the last one."""
+    tables = [_t(spark, folder, name) for name in ("price_records", "station_records", "permit_rows")]
+    return ledger.update_ledger(spark, *tables, _out(spark, folder, "constraint_ledger"))
+
+
 # --- fetch log ---------------------------------------------------------------------------
 
 
@@ -543,6 +549,12 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.outcomes_frame(spark, outcomes)
 
 
+def backfill_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse as it stood after each past price download; one row per release and table."""
+    tables = [_t(spark, folder, name) for name in ("fetch_attempts", "price_records", "station_records", "permit_rows")]
+    return backfill.backfill_releases(spark, *tables, _out(spark, folder, "releases"))
+
+
 def warehouse_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three tables into a new schema and describe every column: declared type, comment, and how it is filled."""
     root, schema = _out(spark, folder, "dictionary"), f"{specs.WAREHOUSE_SCHEMA}_{uuid.uuid4().hex[:12]}"
