@@ -29,7 +29,7 @@ from surtidor.llm.packing import packed, unpacked, uses
 from surtidor.llm.storage import stored
 from surtidor.llm.words import slices
 
-SLICE = 8 << 20
+SLICE = 16 << 20
 #: Units encoded at once.
 BLOCK = 1 << 15
 UNIT_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
@@ -83,6 +83,8 @@ class Encoders:
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             raise ValueError("the piece model has pieces that run on over a space")
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        #: Every id as text after each mark that can stand before it in a written group.
+        self.labels = [f"{mark}{i}" for mark in "\n;|," for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
 
     def encode(self, units: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
@@ -90,7 +92,8 @@ class Encoders:
         a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
         b = self.b.encode([u[1:] for u in units], num_threads=1)
         exact = np.ones(len(units), bool)
-        if any(spelt(chain.from_iterable(ids), table) != raw_bytes("".join(units)) for ids, table in ((a, self.a_bytes), (b, self.b_bytes))):
+        raw = raw_bytes("".join(units))
+        if any(spelt(chain.from_iterable(ids), table) != raw for ids, table in ((a, self.a_bytes), (b, self.b_bytes))):
             for i, unit in enumerate(units):
                 if spelt(a[i], self.a_bytes) != raw_bytes(unit) or spelt(b[i], self.b_bytes) != raw_bytes(unit):
                     a[i], b[i], exact[i] = [], [], False
@@ -138,13 +141,13 @@ def align(a: list[list[int]], b: list[list[int]], a_sizes: np.ndarray, b_sizes:
     return Alignment(token[inside], side[inside], group[inside], unit[inside], link_a, link_b, unit[pair])
 
 
-def spelt_groups(found: Alignment, count: int) -> list[str]:
+def spelt_groups(found: Alignment, count: int, labels: list[str]) -> list[str]:
     """The groups of each unit as text: ids joined by commas, A and B parted by a bar, groups by semicolons."""
     first = np.append(True, found.group[1:] != found.group[:-1])[: len(found.group)]
     fresh = np.append(True, found.unit[1:] != found.unit[:-1])[: len(found.unit)]
     turn = np.append(False, found.side[1:] > found.side[:-1])[: len(found.side)]
     marks = np.select([fresh, first, turn], [0, 1, 2], 3)
-    text = "".join(f"{'\n;|,'[m]}{t}" for m, t in zip(marks.tolist(), found.token.tolist(), strict=True)).split("\n")[1:]
+    text = "".join(map(labels.__getitem__, (marks * (len(labels) // 4) + found.token).tolist())).split("\n")[1:]
     out = [""] * count
     for unit, groups in zip(found.unit[fresh].tolist(), text, strict=True):
         out[unit] = groups
@@ -179,7 +182,7 @@ def aligned_units(units: list[str], encoders: Encoders) -> Units:
         owners = (found.unit[found.side == 0], found.unit[found.side == 1], found.unit[first], found.link_unit)
         exact.append(same)
         numbers.append(np.stack([np.bincount(owner, minlength=n) for owner in owners]))
-        groups += spelt_groups(found, n)
+        groups += spelt_groups(found, n, encoders.labels)
         links.append(np.stack([found.link_a, found.link_b]))
     return Units(np.concatenate(exact), np.concatenate(numbers, axis=1), groups, *np.concatenate(links, axis=1))
 
@@ -198,7 +201,8 @@ def aligned_slices(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.Reco
         per_row, used, times = uses(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.zeros(0, np.int64), *rows]), len(rows))
         begins, size = np.append(0, np.cumsum(per_unit[3]))[used], per_unit[3][used]
         at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begins, size)
-        held = np.unique((np.repeat(np.repeat(np.arange(len(rows)), per_row), size) << 32) | link[at]) & 0xFFFFFFFF
+        held = np.sort((np.repeat(np.repeat(np.arange(len(rows)), per_row), size) << 32) | link[at])
+        held = held[np.append(True, held[1:] != held[:-1])[: len(held)]] & 0xFFFFFFFF  # each text counts once for a pair
         docs = pa.StructArray.from_arrays([part.column("doc_id"), *(pa.array(numbers[:, k]) for k in range(4)), pa.array(digests, pa.string())], ["doc_id", *NUMBERS, "groups_sha256"])
         columns = [
             pa.array([(partition << 32) | number], pa.int64()),
