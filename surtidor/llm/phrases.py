@@ -31,6 +31,8 @@ BEST = 2000
 SLICE = 8 << 20
 #: Bits in each table of words or pairs that may be frequent (16 MB at any corpus size).
 TABLE_BITS = 27
+#: Bits of a key that travel with its count. Keys that agree in all of them are counted as one, which only lets more phrases through.
+KEY_BITS = 40
 #: Words of the corpus for each range of automata, on average.
 RANGE_WORDS = 4_000_000
 
@@ -65,6 +67,10 @@ def table_keys(lang: str, codes: np.ndarray, others: np.ndarray | None = None) -
     return keys if others is None else mixed(keys + others)
 
 
+def shortened(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+
+
 def may_be_frequent(table, keys: np.ndarray) -> np.ndarray:
     slots = keys >> np.uint64(64 - TABLE_BITS)
     return (table.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
@@ -73,7 +79,7 @@ def may_be_frequent(table, keys: np.ndarray) -> np.ndarray:
 def counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, part in by_language(batches):
         codes, n = np.unique(words_of(part.column("text"))[0], return_counts=True)
-        keys = pa.array([table_keys(lang, codes).view(np.int64)], pa.list_(pa.int64()))
+        keys = pa.array([shortened(table_keys(lang, codes))], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([int(n.sum())]), keys, pa.array([n], pa.list_(pa.int64()))], ["lang", "words", "keys", "counts"])
 
 
@@ -83,12 +89,12 @@ def counted_pairs(batches: Iterator[pa.RecordBatch], words) -> Iterator[pa.Recor
         often = may_be_frequent(words, table_keys(lang, codes))
         first = np.flatnonzero(follows[:-1] & often[:-1] & often[1:])
         keys, n = np.unique(table_keys(lang, codes[first], codes[first + 1]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(shortened(keys)), pa.array(n)], ["key", "n"])
 
 
 def frequent(counts: DataFrame, least: int) -> np.ndarray:
     """A bit table of the keys that are counted at least ``least`` times in ``counts(key, n)``."""
-    slots = counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(F.expr(f"shiftrightunsigned(key, {64 - TABLE_BITS}) + 1").alias("slot"))
+    slots = counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(F.expr(f"shiftright(key, {KEY_BITS - TABLE_BITS}) + 1").alias("slot"))
     parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
     table = np.zeros((1 << (TABLE_BITS - 15), 1 << 12), np.uint8)
     for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist(), strict=True):
@@ -240,7 +246,7 @@ def spelt_words(batches: Iterator[pa.RecordBatch], needed) -> Iterator[pa.Record
 def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [table_keys(lang, np.array([code], np.int64).view(np.uint64))[0] for lang, code in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.ones(len(keys), np.int64))], ["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(shortened(np.array(keys, np.uint64))), pa.array(np.ones(len(keys), np.int64))], ["key", "n"])
 
 
 def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, best: int = BEST) -> DataFrame:
