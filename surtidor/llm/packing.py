@@ -6,11 +6,15 @@ import numpy as np
 import pyarrow as pa
 
 
+#: Slower than the default, and a tenth smaller.
+LEVEL = 6
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays of whole numbers below 2**32, the bytes of equal weight side by side, which compress best."""
     planes = [np.ascontiguousarray(a.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for a in arrays]
     head = np.array([len(arrays), *map(len, arrays)], "<u8").tobytes()
-    return head + pa.compress(b"".join([b"\0", *planes]), "zstd", asbytes=True)
+    return head + pa.Codec("zstd", compression_level=LEVEL).compress(b"".join([b"\0", *planes]), asbytes=True)
 
 
 def unpacked(data: bytes) -> list[np.ndarray]:
