@@ -25,7 +25,7 @@ from surtidor.llm.words import WHITE_SPACE, marked, shingle_codes, slices, spans
 
 #: Bytes in an n-gram; a word stands between a space and a line feed.
 ORDER = 5
-SLICE = 32 << 20
+SLICE = 16 << 20
 SYMBOLS = b"#*$%&|<>"
 #: Least words of a document, and the highest share, in percent, of words in repeated windows of three.
 LEAST_WORDS, MOST_REPEATED = 50, 50
