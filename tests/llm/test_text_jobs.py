@@ -125,13 +125,33 @@ def test_personal_data_matches_plain_patterns(spark):
     texts = ["é a.b@c.de%f@g.hi x@y", "10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 555-0100 +12", None, "", "+" * 50 + "1" * 5000]
     got = {}
     for row in personal.found_personal_data(frame(spark, texts)).collect():
-        got[row.doc_id] = [(s.kind, s.start, s.end) for s in row.spans if s.kind != "other"]
+        got[row.doc_id] = [(s.kind, s.start, s.end) for s in row.spans if s.kind in personal.PATTERNS]
     assert got[0] == [("email", 2, 10), ("email", 10, 17)]
     assert got[1] == [("ip", 0, 8), ("ip", 19, 26), ("ip", 27, 34)]
     assert got[2] == [("card", 0, 19)] and got[3] == [("phone", 0, 17)]
     assert got[4] == got[5] == got[6] == []
 
 
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_invented_people_are_found_and_ordinary_text_left_alone(spark, repeats):
+    """All people, numbers and addresses are invented for this test."""
+    people = [
+        ("phone 555 123 4567 today", "number", "555 123 4567"), ("tel 030/1234567", "number", "030/1234567"),
+        ("write to jane.doe [at] example.com", "masked", "jane.doe [at] example.com"), ("as Maria Beispiel said", "name", "Maria Beispiel"),
+        ("dear Mr. Quentin Sample", "name", "Quentin Sample"), ("she lives at 12 Example Street, London", "address", "12 Example Street"),
+        ("Musterstraße 5, 10115 Berlin", "address", "Musterstraße 5"), ("Calle de la Prueba 7, Madrid", "address", "Calle de la Prueba 7"),
+    ]
+    ordinary = [
+        "on 2024-05-17 10:20", "version 4.1.2.3000", "ISBN 978-3-16-148410", "under the Apache License", "Green Tea is hot", "in 1 200 300 400 parts",
+        "300.300.300.300", "see build 20240517123", "the General Public License", "Th Th Th Th Th", "1bac4d15ec8f90433955", "", None,
+    ]
+    fixed = ["call +1 (555) 555-0100 now", "card 4111 1111 1111 1111", "at 10.0.0.1"]
+    texts = [t for t, *_ in people] + (ordinary + fixed) * repeats
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in personal.found_personal_data(frame(spark, texts)).collect()}
+    assert [found[i] for i in range(len(people))] == [[(kind, value)] for _, kind, value in people]
+    assert all(found[i] == [] for i in range(len(people), len(people) + len(ordinary)))
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(5)
     words = invented(6, 400)
