@@ -1,13 +1,18 @@
 """Exact search for the largest inner products with a KD-tree per shard.
 
 Vectors are dealt to shards of bounded size, each with a tree of median splits and tight
-bounding boxes. The largest inner product that a box allows bounds what it can hold; boxes are
-opened best first until none can reach the k-th score so far. A first search in one shard gives
-each query a k-th score that every other shard starts from.
+bounding boxes. The largest inner product that a box allows bounds what it can hold; each query
+walks down from the root, best boxes first, until none can reach its k-th score so far. A first
+search in one shard gives each query a k-th score that every other shard starts from.
+
+A shard meets the queries in blocks as large as itself, so a task's memory is bounded and the
+rows sent are twice the product of points and queries, divided by the size of a block.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +22,7 @@ from surtidor.llm.storage import stored
 from surtidor.llm.vectors import matrix, usable
 
 #: Vectors of a shard and of a leaf; queries searched together.
-SHARD, LEAF, QUERIES = 20_000, 64, 2000
+SHARD, LEAF, QUERIES = 20_000, 64, 20_000
 
 
 def scaled(vector: Column, factor: float = 256.0) -> Column:
@@ -25,41 +30,67 @@ def scaled(vector: Column, factor: float = 256.0) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * factor))
 
 
-def leaves(points: np.ndarray) -> list[np.ndarray]:
+@dataclass
+class Tree:
+    """A KD-tree over rows sorted by ``order``: each node's rows, tight box and first child (0: a leaf); the second child follows the first."""
+
+    order: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    child: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def grown(points: np.ndarray) -> Tree:
     """Split at the median of the widest dimension until leaves are small or all points in them equal."""
-    done, todo = [], [np.arange(len(points))]
-    while todo:
-        rows = todo.pop()
-        spread = points[rows].max(axis=0) - points[rows].min(axis=0)
-        if len(rows) <= LEAF or not spread.any():
-            done.append(rows)
+    order, spans, child, low, high = np.arange(len(points)), [(0, len(points))], [], [], []
+    for start, end in spans:  # grows while it is read
+        own = points[order[start:end]]
+        low.append(own.min(axis=0))
+        high.append(own.max(axis=0))
+        spread = high[-1] - low[-1]
+        if end - start <= LEAF or not spread.any():
+            child.append(0)
             continue
-        order = np.argpartition(points[rows, spread.argmax()], len(rows) // 2)
-        todo += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
-    return done
+        half = (end - start) // 2
+        order[start:end] = order[start:end][np.argpartition(own[:, spread.argmax()], half)]
+        child.append(len(spans))
+        spans += [(start, start + half), (start + half, end)]
+    return Tree(order, *np.array(spans).T, np.array(child), np.array(low), np.array(high))
 
 
 def search(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floors: np.ndarray, k: int) -> list[tuple]:
-    """(query, id, score) of the ``k`` best points for each query, leaving out those below its floor."""
-    exact = np.abs(points).max() * np.abs(queries).max() * points.shape[1] < 2**53
-    points, queries = (x if exact else x.astype(object) for x in (points, queries))
-    boxes = leaves(points)
-    low, high = (np.array([f(points[rows], axis=0) for rows in boxes]) for f in (np.min, np.max))
-    bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    """(query, id, score) of the ``k`` best points for each query, leaving out those below its floor.
+
+    The best open nodes are opened first, twice as many each time.
+    """
+    tree = grown(points)
+    points, ids, low, high = points[tree.order], ids[tree.order], tree.low, tree.high
+    if np.abs(points).max() * np.abs(queries).max() * points.shape[1] >= 2**53:  # beyond exact doubles
+        points, queries, low, high = (np.vectorize(int, otypes=[object])(x) for x in (points, queries, low, high))
     out = []
-    for q, query in enumerate(queries):
-        order = np.argsort(-bounds[q], kind="stable")
-        best, kept, at, step, floor = np.zeros(0, points.dtype), np.zeros(0, np.int64), 0, 2, floors[q]
-        while at < len(order) and bounds[q][order[at]] >= floor:
-            rows = np.concatenate([boxes[x] for x in order[at : at + step] if bounds[q][x] >= floor])
-            rows = rows[ids[rows] != own[q]]
-            best, kept = np.append(best, points[rows] @ query), np.append(kept, ids[rows])
-            top = np.lexsort((kept, -best))[:k]
-            best, kept = best[top], kept[top]
-            if len(best) == k:
-                floor = max(floor, best[-1])
-            at, step = at + step, step * 2
-        out += [(int(own[q]), int(i), int(s)) for i, s in zip(kept, best, strict=True) if s >= floors[q]]
+    for query, name, least in zip(queries, own, floors, strict=True):
+        up, down = np.maximum(query, 0), np.minimum(query, 0)
+        best, kept, floor, step = np.zeros(0, points.dtype), np.zeros(0, np.int64), least, 2
+        nodes, bounds = np.zeros(1, np.int64), high[:1] @ up + low[:1] @ down
+        while len(nodes):
+            first = np.argsort(-bounds, kind="stable")
+            now, later = nodes[first[:step]], first[step:]
+            leaves, kids = now[tree.child[now] == 0], tree.child[now[tree.child[now] > 0]]
+            if len(leaves):
+                rows = np.concatenate([np.arange(tree.start[x], tree.end[x]) for x in leaves])
+                rows = rows[ids[rows] != name]
+                best, kept = np.append(best, points[rows] @ query), np.append(kept, ids[rows])
+                top = np.lexsort((kept, -best))[:k]
+                best, kept = best[top], kept[top]
+                if len(best) == k:
+                    floor = max(floor, best[-1])
+            kids = np.append(kids, kids + 1)
+            nodes, bounds = np.append(nodes[later], kids), np.append(bounds[later], high[kids] @ up + low[kids] @ down)
+            able = (bounds >= floor).astype(bool)
+            nodes, bounds, step = nodes[able], bounds[able], step * 2
+        out += [(int(name), int(i), int(x)) for i, x in zip(kept, best, strict=True) if x >= least]
     return out
 
 

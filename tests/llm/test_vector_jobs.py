@@ -50,6 +50,38 @@ def test_best_matches_equal_brute_force(spark, monkeypatch, shard):
     assert {tuple(r) for r in got} == expected
 
 
+def test_blocks_of_queries_find_the_same_matches(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(600, 8))
+    x[100:300] = x[0]  # a third of all rows are copies
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = rows.select("vec_id", topk.scaled(F.col("embedding")).alias("embedding"))
+    whole = sorted(topk.best_matches(rows, F.col("vec_id") % 5 == 0).collect())
+    monkeypatch.setattr(topk, "SHARD", 150)
+    monkeypatch.setattr(topk, "QUERIES", 40)
+    assert sorted(topk.best_matches(rows, F.col("vec_id") % 5 == 0).collect()) == whole
+
+
+def test_tree_has_tight_boxes_and_finds_the_best():
+    rng = np.random.default_rng(4)
+    points = np.floor(rng.normal(size=(40, 1, 8)) * 200 + rng.normal(size=(40, 200, 8))).reshape(-1, 8)
+    tree = topk.grown(points)
+    assert (np.sort(tree.order) == np.arange(len(points))).all()
+    for start, end, low, high in zip(tree.start, tree.end, tree.low, tree.high, strict=True):
+        own = points[tree.order[start:end]]
+        assert (own.min(axis=0) == low).all() and (own.max(axis=0) == high).all()
+    ids = np.arange(len(points))
+    got = topk.search(points, ids, points[:50], ids[:50], np.full(50, -np.inf), 5)
+    scores = points[:50] @ points.T
+    scores[ids[:50], ids[:50]] = -np.inf
+    assert [s for *_, s in got] == np.sort(scores, axis=1)[:, ::-1][:, :5].ravel().tolist()
+
+
+def test_products_beyond_exact_doubles_stay_exact():
+    points = np.array([[2.0**40, 1.0], [2.0**40, 2.0], [2.0**40, 0.0]])
+    got = topk.search(points, np.arange(3), np.array([[2.0**30, 1.0]]), np.array([9]), np.array([-np.inf]), 2)
+    assert got == [(9, 1, 2**70 + 2), (9, 0, 2**70 + 1)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
