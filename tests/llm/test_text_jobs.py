@@ -46,6 +46,16 @@ def test_similar_documents_match_brute_force(spark):
     assert got == {i: (len(s), least[i], len(linked[i])) for i, s in enumerate(sets)}
 
 
+def test_texts_that_share_only_short_passages_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT", 0)  # so few texts would have all their shared shingles put last
+    passages = [" ".join(invented(200 + k, 7)) for k in range(10)]
+    texts = [f"{passages[i % 10]} {' '.join(f'{w}{i}' for w in invented(300 + i, 150))}" for i in range(60)]
+    copy = texts[0] + " more"
+    for given, expected in ((texts, 0), ([*texts, copy], 2)):
+        described = jaccard.described_texts(frame(spark, given).select("doc_id", "text"), jaccard.WIDTH, jaccard.PERCENT)
+        assert jaccard.group_meetings(described, jaccard.PERCENT).count() == expected
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.similar_documents(frame(spark, []).limit(0)).count() == 0
 
