@@ -117,11 +117,11 @@ def listed_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def marked_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("file_id", pa.int64()), ("page_no", pa.int32()), ("kind", pa.string()), ("x", pa.float64()), ("y", pa.float64()), ("text", pa.string())])
     for batch in batches:
-        rows = []
-        for page in batch.to_pylist():
+        for i in range(batch.num_rows):  # a page at a time: its marks take far more memory than its stream
+            page = batch.slice(i, 1).to_pylist()[0]
             stream = zlib.decompress(page["stream"]) if page["compressed"] else page["stream"]
-            rows += [(page["file_id"], page["page_no"], *mark) for mark in page_marks(stream)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [[]] * 6, schema, strict=True)], schema=schema)
+            rows = [(page["file_id"], page["page_no"], *mark) for mark in page_marks(stream)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [[]] * 6, schema, strict=True)], schema=schema)
 
 
 def report_pages(files: DataFrame) -> DataFrame:

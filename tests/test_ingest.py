@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,9 @@ def test_dictionary_reports_declared_types_also_of_an_empty_table(spark, tiny_fo
     assert (got["places", "cre_id"].data_type, got["prices", "price"].data_type) == ("varchar(25)", "double")
     empty = got["places_details", "address"]
     assert (empty.data_type, empty.n_values, empty.n_distinct, empty.max_length, empty.required) == ("varchar(200)", 0, 0, None, False)
+
+
+def test_marks_are_handed_on_page_by_page():
+    page = ruled_page([["a", "b"], ["c", "d"]], boxes=True)
+    pages = pa.RecordBatch.from_pylist([{"file_id": 1, "page_no": k, "compressed": False, "stream": page} for k in range(3)])
+    assert [set(b.column("page_no").to_pylist()) for b in report_pages.marked_pages(iter([pages]))] == [{0}, {1}, {2}]
