@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from surtidor.operators import staging
+from surtidor.operators import constraints, price_audit, price_models, staging
 from surtidor.plans import jobs
 
 
@@ -35,6 +35,40 @@ def test_rows_of_one_station_are_split_for_the_key_check(spark, small_folder):
     assert plan.count("hashpartitioning(place_id") and "_part" in plan.split("SortMergeJoin")[1].split("\n")[0]
 
 
+def _plan_without_large_broadcasts(spark, build, threshold="65536"):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        return _plan(build())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_quotes_stay_in_place_when_prices_are_repaired(spark, small_folder):
+    records = spark.read.parquet(f"{small_folder}/price_records.parquet")
+    assert "SortMergeJoin" not in _plan_without_large_broadcasts(spark, lambda: price_audit.repair_price_quotes(records))
+
+
+def test_quotes_are_not_gathered_by_product_when_scored(spark, small_folder):
+    records = spark.read.parquet(f"{small_folder}/price_records.parquet")
+    quotes = records.select("fetch_id", F.col("_place_id").alias("place_id"), F.explode("gas_price").alias("g")).selectExpr("*", "g._type as type_product", "g._VALUE as price_text")
+    plan = _plan_without_large_broadcasts(spark, lambda: price_models.quote_features(quotes, price_models.price_context(records)))
+    assert "hashpartitioning(product#" not in plan
+
+
+def test_staged_prices_stay_in_place_when_few_lack_a_station(spark, small_folder):
+    prices = staging.build_prices(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    places = staging.build_places(spark.read.parquet(f"{small_folder}/station_records.parquet"))
+    assert "SortMergeJoin" not in _plan_without_large_broadcasts(spark, lambda: constraints.tag_price_rows(prices, places))
+
+
+def test_foreign_key_check_joins_one_row_per_station(spark, small_folder):
+    prices = staging.build_prices(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    places = staging.build_places(spark.read.parquet(f"{small_folder}/station_records.parquet"))
+    plan = _plan_without_large_broadcasts(spark, lambda: constraints.check_foreign_key(prices, places), "-1")
+    assert "Aggregate" not in plan.split("SortMergeJoin")[0]
+
+
 def test_download_filter_and_columns_reach_the_scan(spark, small_folder):
     records = spark.read.parquet(f"{small_folder}/price_records.parquet")
     df = staging.build_prices(records.where(F.col("fetch_id") == F.lit(1000)))
