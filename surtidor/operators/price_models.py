@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from surtidor.functions import normalize_product, parse_decimal, strip_outer_space
 from surtidor.operators import prices
+from surtidor.sinks import storage
 
 FEATURES = [
     "parsed",
@@ -47,12 +48,15 @@ def _median_sketch() -> Column:
 
 
 def price_context(price_records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typical (median) valid price per product, per (station, product), per (download, product)."""
+    """Typical (median) valid price per product, per (station, product), per (download, product).
+
+    The tables are written out: they are used twice, and Spark, knowing their size, doesn't gather quotes by product, of which there are few.
+    """
     quotes = prices.valid_quotes(price_records)
     by_product = quotes.groupBy("product").agg(_median_sketch().alias("typ_product"))
     by_station = quotes.groupBy("place_id", "product").agg(_median_sketch().alias("typ_station"))
     by_download = quotes.groupBy("fetch_id", "product").agg(_median_sketch().alias("typ_download"))
-    return by_product, by_station, by_download
+    return tuple(storage.write_run(typical, "typical_prices") for typical in (by_product, by_station, by_download))
 
 
 def quote_features(quotes: DataFrame, context: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
