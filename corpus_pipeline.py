@@ -30,9 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     ensure_shared_folder(spark)
     groups = jaccard.similar_documents(docs)
-    first = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct())
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    own = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("own")  # never null, so that join and window share one shuffle of the texts
+    first = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(own).distinct())
+    same = Window.partitionBy("own", F.xxhash64("text")).orderBy("source")
+    kept = docs.select("*", own).join(first, "own", "left_semi")
     return kept.withColumn("repeat", F.row_number().over(same)).filter(F.col("repeat") == 1).select(docs.columns)
 
 
