@@ -56,9 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sampled segmentation of every text, as piece ids, in place of the text."""
-    encoded = pieces.with_samples(docs, pieces.read_vocabulary(jobs.vocabulary_path()), k=1)
-    return encoded.select("doc_id", "lang", "source", "n_chars", "pieces", "log_prob")
+    """Different sampled segmentations of every text, as piece ids with their probabilities, in place of the text."""
+    encoded = pieces.with_samples(docs, pieces.read_vocabulary(jobs.vocabulary_path()))
+    return encoded.select("doc_id", "lang", "source", "n_chars", "sample", "pieces", "log_prob", "inclusion")
 
 
 STAGES = [

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from surtidor.llm import jaccard, licenses, mixing, personal, pieces, secrets, substrings, toxicity
+from surtidor.llm import jaccard, jobs, licenses, mixing, personal, pieces, secrets, substrings, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string"
 
@@ -183,6 +183,20 @@ def test_sampled_pieces_decode_and_differ(spark):
     assert len({tuple(r.pieces) for r in rows if r.doc_id == 0}) == 3
 
 
+def test_sampled_encodings_tell_whether_they_decode_to_the_text(spark, tmp_path):
+    frame(spark, ["Hello  world", "é漢 ▁x", "", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.sampled_encodings(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {0, 1, 2, 3} and all(r.restored for r in rows)
+
+
+def test_encoding_stage_draws_different_segmentations(spark):
+    import corpus_pipeline
+
+    docs = frame(spark, ["some words to encode"]).selectExpr("*", "cast(20 as long) as n_chars")
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert [r["sample"] for r in rows] == [1, 2] and rows[0].pieces != rows[1].pieces
+
+
 def test_all_segmentations_of_a_word_can_be_drawn():
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     known = {p for p in vocabulary.pieces if p}
