@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from surtidor.operators import constraints, price_audit, price_models, staging
+from surtidor.functions.parsing import DECIMAL_PATTERN
+from surtidor.operators import constraints, price_audit, price_models, prices, staging
 from surtidor.plans import jobs
 
 
@@ -94,3 +95,12 @@ def test_neighbour_search_collapses_locations_before_the_shuffle(spark, small_fo
     df = jobs.cheapest_nearby_station(spark, small_folder)
     df.write.format("noop").mode("overwrite").save()
     assert _plan(df).count("WindowGroupLimit") >= 2
+
+
+def test_price_texts_are_matched_once(spark):
+    """Quotes are kept or dropped by the number in their text; the kept ones only need converting."""
+    quote = F.array(F.struct(F.col("id").cast("string").alias("_VALUE"), F.lit("regular").alias("_type")))
+    records = spark.range(3).select(F.col("id").alias("_place_id"), quote.alias("gas_price"), F.col("id").alias("fetch_id"), F.timestamp_seconds("id").alias("fetched_at"))
+    quotes = prices.valid_quotes(records)
+    assert quotes._jdf.queryExecution().optimizedPlan().toString().count(DECIMAL_PATTERN) == 1
+    assert sorted(r.price for r in quotes.collect()) == [1.0, 2.0]
