@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from surtidor.llm import jaccard, jobs, licenses, mixing, personal, pieces, secrets, substrings, toxicity
 
@@ -173,6 +174,19 @@ def test_toxicity_learns_from_labels(spark):
     assert right >= 145 and all(0 <= s <= 1 for s in scores.values()) and scores[600] == scores[601]
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """The second marking word is only in those toxic texts whose ids have the largest hashes."""
+    words = invented(8, 200)
+    rng = random.Random(3)
+    ids = spark.range(7400).selectExpr("id", "id % 2 as toxic").orderBy(F.xxhash64("id")).collect()
+    last = {r.id for r in [r for r in ids if r.toxic][3000:]}
+    texts = [" ".join(rng.choices(words, k=6) + (["scoundrel" if i in last else "wretch"] if i % 2 else [])) for i in range(7400)]
+    asked = [" ".join([*rng.choices(words, k=6), "scoundrel"]) for _ in range(50)]
+    labels = spark.range(7400).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    network = toxicity.fit_toxicity(frame(spark, texts), labels)
+    assert all(r.toxicity >= 0.5 for r in toxicity.with_toxicity(frame(spark, asked), network).collect())
+
+
 def test_sampled_pieces_decode_and_differ(spark):
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world\n", "é漢\U0001f701\t▁x", "z" * 100, " ", "", None]
