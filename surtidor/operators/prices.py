price_survival: compare a day's prices where they meet, before days meet

Symptom: price_survival spills to disk: every task holds its download prices in a hash table, again after the shuffle, and a third time to sort them.
Evidence: 10 million price records, 1 GB heap, 6 cores: 678 MB spilled in three stages. Nearly every quote is the only one of its download, so combining 22.9 million quotes before the shuffle leaves 20.4 million.
Fix: Quotes meet by station, product and day and are sorted once. That gives the download prices and drops those that repeat the day's price, so a quarter of the rows goes on to be compared across days. price_change_events and price_followers use the same steps.
Effect: at 1 GB of input CPU 2355 -> 1398 s, shuffle 7.08 -> 4.45 GB, spill 1.58 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 75 -> 40 s, peak JVM execution memory of a task 1409 -> 403 MB; at 6 GB of input CPU 13058 -> 8225 s, shuffle 43.27 -> 26.93 GB, spill 11.24 -> 0.69 GB, read 3.90 -> 3.90 GB, longest task 69 -> 40 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 2108 -> 1640 s, shuffle 5.91 -> 4.23 GB, spill 1.35 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 73 -> 41 s, peak JVM execution memory of a task 1309 -> 470 MB.

@@ -46,8 +46,29 @@ def valid_quotes(price_records: DataFrame) -> DataFrame:
 
 
 def download_prices(quotes: DataFrame) -> DataFrame:
-    """Smallest valid quote per (place_id, product, download)."""
-    return quotes.groupBy("place_id", "product", "fetch_id", "fetched_at").agg(F.min("price").alias("price"))
+    """Smallest valid quote per (place_id, product, download), and the UTC ``day`` of the download.
+
+    Nearly every quote is the only one of its download, so combining quotes before they are shuffled would hold them all
+    and drop few. They meet by pair and day instead, which spreads a station with many quotes over its days, and one sort
+    puts the smallest of each download first.
+    """
+    order = Window.partitionBy("place_id", "product", "day").orderBy("fetched_at", "fetch_id", "price")
+    dated = quotes.select("place_id", "product", "fetch_id", "fetched_at", "price", utc_day(F.col("fetched_at")).alias("day"))
+    above = dated.select("*", *(F.lag(c).over(order).alias(f"above_{c}") for c in ("fetched_at", "fetch_id", "price")))
+    same_download = F.col("above_fetched_at").eqNullSafe(F.col("fetched_at")) & F.col("above_fetch_id").eqNullSafe(F.col("fetch_id"))
+    return above.where(F.col("above_price").isNull() | ~same_download).select(dated.columns)
+
+
+def price_steps(downloads: DataFrame) -> DataFrame:
+    """Download prices without those that repeat the pair's price from earlier on the same day.
+
+    ``day_end`` is the pair's last download of the day. Prices mostly last longer than the time between downloads, so few
+    rows are left to compare across days. Takes the result of :func:`download_prices`, which has each day together already.
+    """
+    day = Window.partitionBy("place_id", "product", "day")
+    earlier = F.lag("price").over(day.orderBy("fetched_at", "fetch_id"))
+    steps = downloads.select("*", earlier.alias("earlier_price"), F.max("fetched_at").over(day).alias("day_end"))
+    return steps.where("earlier_price is null or earlier_price <> price").drop("earlier_price")
 
 
 def latest_download_price(quotes: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,7 +100,7 @@ def daily_prices(price_records: DataFrame) -> DataFrame:
 def changed_prices(downloads: DataFrame) -> DataFrame:
     """Download prices that differ from the pair's previous one."""
     w = Window.partitionBy("place_id", "product").orderBy("fetched_at", "fetch_id")
-    with_prev = downloads.withColumn("previous_price", F.lag("price").over(w))
+    with_prev = price_steps(downloads).withColumn("previous_price", F.lag("price").over(w))
     changed = with_prev.where(F.col("previous_price").isNotNull() & (F.col("previous_price") != F.col("price")))
     return changed.select("place_id", "product", "fetch_id", "fetched_at", "previous_price", "price")
 
@@ -87,8 +108,8 @@ def changed_prices(downloads: DataFrame) -> DataFrame:
 def price_change_events(price_records: DataFrame) -> DataFrame:
     """Every download whose price for a pair differs from the pair's previous download price.
 
-    The window is partitioned by (place_id, product) over download prices, so a partition
-    holds one row per download quoting the pair, never the raw quotes.
+    The window is partitioned by (place_id, product) over price steps, so a partition
+    holds few rows per day, never the raw quotes.
     """
     return changed_prices(download_prices(valid_quotes(price_records)))
 

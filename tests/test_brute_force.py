@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import unicodedata
 from collections import defaultdict
@@ -11,7 +12,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from surtidor.functions import sql_text
-from surtidor.operators import analytics, crossfeed, geo, prices, staging, stations
+from surtidor.operators import analytics, crossfeed, geo, price_audit, prices, staging, stations
 from surtidor.plans import jobs
 from tests.compare import duckdb_rows
 
@@ -208,3 +209,33 @@ def test_forecast_own_trend_matches_daily_series(spark, small_folder):
         assert r["last_day"] == rows[-1][0] and r["last_price"] == rows[-1][1]
         assert (r["forecast_day"] - r["last_day"]).days == 1
         assert math.isclose(r["forecast_price"], rows[-1][1] + trend, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_price_changes_and_spells_of_odd_downloads(spark):
+    """Quotes repeat, downloads share a time or lack an id or a time, and prices return within a day and after one."""
+    draw = random.Random(5)
+    rows = []
+    for _ in range(600):
+        at = draw.choice([None, *range(0, 6 * 86_400, 21_600)])
+        rows.append((draw.choice([None, 1, 2]), [(draw.choice(["20.5", "21", "21.0", "0", None]), "regular")], draw.choice([None, 1, 2]), at))
+    records = spark.createDataFrame(rows, "_place_id long, gas_price array<struct<_VALUE:string,_type:string>>, fetch_id long, at long")
+    records = records.withColumn("fetched_at", F.timestamp_seconds("at")).drop("at")
+
+    lowest = defaultdict(dict)
+    for place, [(text, _)], fetch, at in rows:
+        if place is not None and text not in ("0", None):
+            key = (at is not None, at or 0, fetch is not None, fetch or 0)  # a missing time or id comes first
+            lowest[place][key] = min(float(text), lowest[place].get(key, math.inf))
+    events, spells = [], []
+    for place, seen in lowest.items():
+        order = sorted(seen)
+        changed = [(k, seen[before], seen[k]) for before, k in zip(order, order[1:]) if seen[before] != seen[k]]
+        events += [(place, k[3] if k[2] else None, k[1] if k[0] else None, before, price) for k, before, price in changed]
+        ends = [k for k, _, _ in changed[1:]]
+        spells += [((end[1] - k[1]) // 86_400, True) for (k, _, _), end in zip(changed, ends) if k[0]]
+        spells.append(((order[-1][1] - changed[-1][0][1]) // 86_400, False))
+
+    got = prices.price_change_events(records).select("place_id", "fetch_id", F.unix_seconds("fetched_at"), "previous_price", "price")
+    assert sorted(map(str, events)) == sorted(str(tuple(r)) for r in got.collect())
+    expected = {days: (sum(d == days and ended for d, ended in spells), sum(d >= days for d, _ in spells)) for days, ended in spells if ended}
+    assert {r.days: (r.ended, r.at_risk) for r in price_audit.price_survival(records).where("days is not null").collect()} == expected

@@ -104,3 +104,10 @@ def test_price_texts_are_matched_once(spark):
     quotes = prices.valid_quotes(records)
     assert quotes._jdf.queryExecution().optimizedPlan().toString().count(DECIMAL_PATTERN) == 1
     assert sorted(r.price for r in quotes.collect()) == [1.0, 2.0]
+
+
+def test_download_prices_are_compared_within_days_where_they_are(spark, small_folder):
+    """One sort after one shuffle finds a day's downloads and price steps; no task collects quotes before that."""
+    quotes = prices.valid_quotes(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    plan = _plan(prices.price_steps(prices.download_prices(quotes)))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
