@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from surtidor.functions.parsing import DECIMAL_PATTERN
 from surtidor.operators import constraints, price_audit, price_models, prices, staging
 from surtidor.plans import jobs
+from surtidor.streaming import jobs as streams
 
 
 def _plan(df) -> str:
@@ -111,3 +112,11 @@ def test_download_prices_are_compared_within_days_where_they_are(spark, small_fo
     quotes = prices.valid_quotes(spark.read.parquet(f"{small_folder}/price_records.parquet"))
     plan = _plan(prices.price_steps(prices.download_prices(quotes)))
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_known_downloads_are_shuffled_and_sorted_once(spark, small_folder):
+    """New quotes take one shuffle to become download prices; those known from earlier join them for the comparison only."""
+    quotes = prices.valid_quotes(spark.read.parquet(f"{small_folder}/price_records.parquet"))
+    known = spark.createDataFrame([], "place_id long, product string, fetch_id long, fetched_at timestamp, price double, anchor boolean")
+    plan = _plan(streams._compared_downloads(known.union(known), quotes, 72))
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") == 2 and "Aggregate" not in plan
